@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # A token is a maximal run of two or more Unicode letters, numbers or
 # underscores; combining marks and every other character split tokens.
@@ -33,7 +34,7 @@ def terms(text) -> Column:
     return F.concat(t, bigrams)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC form of each text, vectorised over an Arrow batch."""
     return texts.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)

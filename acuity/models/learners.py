@@ -1,11 +1,32 @@
-"""Learners for the five-level and binary models, and class weights."""
+"""Learners for the five-level and binary models, and class weights.
+
+The general model predicts five triage levels from the assembled feature
+vector. Labels 1-5 are shifted to 0-4 for Spark ML and back. Classes are
+balanced with weights ``N / (k n_class)``. Any Spark ML classifier with
+``featuresCol``, ``labelCol`` and ``weightCol`` can be plugged in; the
+default is multinomial logistic regression, which trains on sparse vectors
+in a few distributed passes. ``OneVsRestBoosting`` fits one boosted-tree
+model per level and predicts the level with the largest margin.
+"""
 
 from __future__ import annotations
 
+import json
+
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.config import LABEL_COL
+from acuity.config import LABEL_COL, SEED
+from acuity.models.features import TriageFeatures
+
+LABEL_INDEX = "label_index"
+WEIGHT = "class_weight"
 
 
 def class_weight_table(df: DataFrame, label_col: str = LABEL_COL) -> DataFrame:
@@ -18,3 +39,135 @@ def class_weight_table(df: DataFrame, label_col: str = LABEL_COL) -> DataFrame:
     return (counts.crossJoin(F.broadcast(tot))
             .select(label_col, F.col("n").cast("long"),
                     (F.col("_N") / (F.col("_k") * F.col("n"))).alias("weight")))
+
+
+def shift_label(df: DataFrame, label_col: str = LABEL_COL) -> DataFrame:
+    """Add the 0-based double label Spark ML expects."""
+    return df.withColumn(LABEL_INDEX, (F.col(label_col) - 1).cast("double"))
+
+
+def unshift_prediction(col: str = "prediction"):
+    """Map a 0-based class index back to the 1-based level."""
+    return (F.col(col) + 1).cast("int")
+
+
+class BalancedWeights(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns balanced class weights; the model adds a weight column."""
+
+    labelCol = Param(Params._dummy(), "labelCol", "label column", TypeConverters.toString)
+    outputCol = Param(Params._dummy(), "outputCol", "weight column", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, labelCol=LABEL_INDEX, outputCol=WEIGHT):
+        super().__init__()
+        self._setDefault(labelCol=LABEL_INDEX, outputCol=WEIGHT)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "BalancedWeightsModel":
+        label = self.getOrDefault("labelCol")
+        # One row per class.
+        rows = class_weight_table(dataset, label).collect()
+        model = BalancedWeightsModel()
+        model._set(labelCol=label, outputCol=self.getOrDefault("outputCol"),
+                   weights=json.dumps([[float(r[label]), float(r["weight"])] for r in rows]))
+        return model
+
+
+class BalancedWeightsModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    labelCol = Param(Params._dummy(), "labelCol", "label column", TypeConverters.toString)
+    outputCol = Param(Params._dummy(), "outputCol", "weight column", TypeConverters.toString)
+    weights = Param(Params._dummy(), "weights", "JSON: [label, weight]", TypeConverters.toString)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(labelCol=LABEL_INDEX, outputCol=WEIGHT, weights="[]")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        label, out = self.getOrDefault("labelCol"), self.getOrDefault("outputCol")
+        if label not in dataset.columns:
+            return dataset.withColumn(out, F.lit(1.0))
+        pairs = json.loads(self.getOrDefault("weights"))
+        m = F.create_map(*[x for k, w in pairs for x in (F.lit(k), F.lit(w))])
+        return dataset.withColumn(out, F.coalesce(F.element_at(m, F.col(label)), F.lit(1.0)))
+
+
+def default_learner():
+    """Class-weighted multinomial logistic regression."""
+    return LogisticRegression(featuresCol="features", labelCol=LABEL_INDEX, weightCol=WEIGHT,
+                              family="multinomial", maxIter=50, regParam=1e-4,
+                              elasticNetParam=0.0, tol=1e-6)
+
+
+class _OvrParams(Params):
+    maxIter = Param(Params._dummy(), "maxIter", "boosting rounds", TypeConverters.toInt)
+    maxDepth = Param(Params._dummy(), "maxDepth", "tree depth", TypeConverters.toInt)
+    stepSize = Param(Params._dummy(), "stepSize", "learning rate", TypeConverters.toFloat)
+    numClasses = Param(Params._dummy(), "numClasses", "number of classes", TypeConverters.toInt)
+    seed = Param(Params._dummy(), "seed", "random seed", TypeConverters.toInt)
+
+
+class OneVsRestBoosting(Estimator, _OvrParams):
+    """One binary ``GBTClassifier`` per class; predicts the largest margin.
+
+    Each binary model is an ordinary distributed GBT fit on the same cached
+    feature vectors, with the class weights as instance weights.
+    """
+
+    @keyword_only
+    def __init__(self, *, maxIter=20, maxDepth=6, stepSize=0.1, numClasses=5, seed=SEED):
+        super().__init__()
+        self._setDefault(maxIter=20, maxDepth=6, stepSize=0.1, numClasses=5, seed=SEED)
+        self._set(**self._input_kwargs)
+
+    def binary_learner(self) -> GBTClassifier:
+        return GBTClassifier(featuresCol="features", labelCol="_is_class", weightCol=WEIGHT,
+                             maxIter=self.getOrDefault("maxIter"),
+                             maxDepth=self.getOrDefault("maxDepth"),
+                             stepSize=self.getOrDefault("stepSize"),
+                             minInstancesPerNode=20, featureSubsetStrategy="0.8",
+                             subsamplingRate=1.0, seed=self.getOrDefault("seed"))
+
+    def _fit(self, dataset: DataFrame) -> "OneVsRestBoostingModel":
+        data = dataset.select("features", LABEL_INDEX, WEIGHT)
+        models = []
+        for k in range(self.getOrDefault("numClasses")):
+            part = data.withColumn("_is_class", (F.col(LABEL_INDEX) == k).cast("double"))
+            models.append(self.binary_learner().fit(part))
+        return OneVsRestBoostingModel(models)
+
+
+class OneVsRestBoostingModel(Model):
+    def __init__(self, models=None):
+        super().__init__()
+        self.models = models or []
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        df = dataset
+        for k, m in enumerate(self.models):
+            m = m.copy()
+            m.setRawPredictionCol(f"_raw{k}").setProbabilityCol(f"_prob{k}").setPredictionCol(f"_pred{k}")
+            df = m.transform(df).drop(f"_prob{k}", f"_pred{k}")
+            # The positive-class margin is the second raw-prediction entry.
+            df = (df.withColumn(f"_m{k}", F.element_at(vector_to_array(F.col(f"_raw{k}")), 2))
+                  .drop(f"_raw{k}"))
+        scores = F.array(*[F.struct(F.col(f"_m{k}").alias("m"), F.lit(-k).alias("neg_k"))
+                           for k in range(len(self.models))])
+        best = F.array_max(scores)
+        return (df.withColumn("prediction", (-best["neg_k"]).cast("double"))
+                .drop(*[f"_m{k}" for k in range(len(self.models))]))
+
+
+def general_pipeline(learner=None, max_features: int | None = None) -> Pipeline:
+    """Feature state, class weights and the five-level learner as one pipeline.
+
+    Fit on rows carrying ``label_index`` (see :func:`shift_label`).
+    """
+    feats = TriageFeatures() if max_features is None else TriageFeatures(maxFeatures=max_features)
+    # Weights first: they need only the label, so fitting them never runs
+    # the feature transform.
+    return Pipeline(stages=[BalancedWeights(), feats, learner or default_learner()])
+
+
+def predict_levels(model: PipelineModel, df: DataFrame, id_col: str) -> DataFrame:
+    """``(id, prediction)`` with prediction as the 1-based level."""
+    return model.transform(df).select(id_col, unshift_prediction().alias("prediction"))

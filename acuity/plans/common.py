@@ -52,3 +52,17 @@ def with_split(train: DataFrame, test: DataFrame) -> DataFrame:
     """Training and test rows stacked with a ``split`` column."""
     return (train.withColumn("split", F.lit("train"))
             .unionByName(test.withColumn("split", F.lit("test")), allowMissingColumns=True))
+
+
+def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test visits with complaint text and merged history flags.
+
+    These stateless joins run once; every fitted step works on their output.
+    """
+    from acuity.operators.history import attach_history
+    from acuity.config import HISTORY_FLAGS
+    t = TriageTables(spark, data_dir)
+    history = t.history.select(ID_COL, *HISTORY_FLAGS)
+    train = attach_history(attach_complaint(t.train, t.complaints), history, flags=HISTORY_FLAGS)
+    test = attach_history(attach_complaint(t.test, t.complaints), history, flags=HISTORY_FLAGS)
+    return train, test

@@ -70,6 +70,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give ``df`` at least as many partitions as the cluster has cores.
+
+    Iterative learners pass over their input many times; a frame that AQE
+    packed into a few large partitions would train on a few cores. Frames
+    that already have enough partitions are returned unchanged.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
+
+
 def sized_join(left: DataFrame, right: DataFrame, on, how: str = "left",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join to a fitted-state table, broadcasting it only if it is small.
