@@ -101,17 +101,21 @@ def run_delta(log: DataFrame) -> DataFrame:
                               (latest - previous).alias("delta"))
 
 
-def _run_cmp(a, b):
-    """Comparator over run structs: ascending, NULLs first, field by field."""
-    def cmp_field(f):
-        x, y = a[f], b[f]
-        return (F.when(x.isNull() & y.isNull(), 0).when(x.isNull(), -1).when(y.isNull(), 1)
-                .when(x < y, -1).when(x > y, 1).otherwise(0))
-    out = F.lit(0)
-    for f in reversed(["ts", "cv_score", "cv_std", "n_folds", "status"]):
-        c = cmp_field(f)
-        out = F.when(c != 0, c).otherwise(out)
-    return out
+def ascending_nulls_first(fields: list[str]):
+    """Comparator over structs for ``array_sort``: field by field, ascending,
+    NULL before any value."""
+    def cmp(a, b):
+        out = F.lit(0)
+        for f in reversed(fields):
+            x, y = a[f], b[f]
+            c = (F.when(x.isNull() & y.isNull(), 0).when(x.isNull(), -1).when(y.isNull(), 1)
+                 .when(x < y, -1).when(x > y, 1).otherwise(0))
+            out = F.when(c != 0, c).otherwise(out)
+        return out
+    return cmp
+
+
+_run_cmp = ascending_nulls_first(["ts", "cv_score", "cv_std", "n_folds", "status"])
 
 
 def latest_run_folds(log: DataFrame) -> DataFrame:
