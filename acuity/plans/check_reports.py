@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.config import ID_COL, VITAL_COLS
+from acuity.functions.columns import clean_double, present_category
 from acuity.operators import checks as ck
 from acuity.operators.complaints import current_complaints
 from acuity.plans.common import COMPLAINT_CTE, with_split
+from acuity.session import work_path
 from acuity.sources.tables import TriageTables
 
 # Physiologically plausible range of each vital sign (inclusive); values
@@ -171,3 +173,62 @@ VITAL_RANGE_AUDIT_SQL = "WITH v AS (SELECT *, 'train' AS split FROM visits_train
         f"count(*) FILTER (WHERE NOT isnan({c}) AND ({c} < {lo} OR {c} > {hi})) AS n_implausible, "
         f"CAST({lo} AS DOUBLE) AS lo, CAST({hi} AS DOUBLE) AS hi FROM v GROUP BY split"
         for c, (lo, hi) in VITAL_PLAUSIBLE_RANGES.items())
+
+
+def curated_visits(train: DataFrame, test: DataFrame, age_unknown: int = 999) -> DataFrame:
+    """Both visit tables stacked with ``split``, missing values normalised.
+
+    Category tokens ``NA``, ``None`` and the empty string become NULL, double
+    NaN becomes NULL and the unknown-age sentinel becomes NULL. Other values
+    are kept as they are, so category spellings survive for encoding.
+    """
+    both = with_split(train, test)
+    out = {}
+    for f in both.schema.fields:
+        name, kind = f.name, f.dataType.simpleString()
+        if name in (ID_COL, "split"):
+            continue
+        if kind == "string":
+            out[name] = present_category(name)
+        elif kind in ("double", "float"):
+            out[name] = clean_double(name)
+    out["age"] = F.when(F.col("age") == age_unknown, F.lit(None).cast("int")).otherwise(F.col("age"))
+    return both.withColumns(out)
+
+
+def visits_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read both visit tables, normalise missing values, validate ids and
+    labels, and write one curated visit table partitioned by ``split``.
+
+    Raises when ids repeat within or across the tables or a training label
+    is missing or outside 1-5. Returns the curated table as written.
+    """
+    t = TriageTables(spark, data_dir)
+    ck.require(ck.visit_ids(t.train, t.test), "visit id check")
+    ck.require(ck.label_range(t.train), "label range check")
+    out = output_dir or work_path(spark, "curated-visits")
+    curated_visits(t.train, t.test).write.mode("overwrite").partitionBy("split").parquet(out)
+    return spark.read.parquet(out)
+
+
+VISITS_INGEST_SQL = """
+WITH v AS (SELECT *, 'train' AS split FROM visits_train UNION ALL BY NAME
+           SELECT *, 'test' AS split FROM visits_test)
+SELECT patient_id, """ + ", ".join(
+    f"CASE WHEN {c} IN ('', 'NA', 'None') THEN NULL ELSE {c} END AS {c}"
+    for c in ["site_id", "triage_nurse_id"]) + """, arrival_time, arrival_hour,
+       """ + ", ".join(
+    f"CASE WHEN {c} IN ('', 'NA', 'None') THEN NULL ELSE {c} END AS {c}"
+    for c in ["arrival_day", "arrival_mode"]) + """,
+       CASE WHEN age = 999 THEN NULL ELSE age END AS age,
+       """ + ", ".join(
+    f"CASE WHEN {c} IN ('', 'NA', 'None') THEN NULL ELSE {c} END AS {c}"
+    for c in ["sex", "insurance_type", "language", "mental_status"]) + ",\n       " + ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in VITAL_COLS) + """,
+       news2_score, gcs_total, pain_score, num_comorbidities, num_prior_ed_visits_12m,
+       num_prior_admissions_12m, num_active_medications, triage_acuity,
+       CASE WHEN isnan(ed_los_hours) THEN NULL ELSE ed_los_hours END AS ed_los_hours,
+       CASE WHEN disposition IN ('', 'NA', 'None') THEN NULL ELSE disposition END AS disposition,
+       split
+FROM v
+"""
