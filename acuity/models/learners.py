@@ -12,6 +12,7 @@ model per level and predicts the level with the largest margin.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
@@ -129,11 +130,20 @@ class OneVsRestBoosting(Estimator, _OvrParams):
 
     def _fit(self, dataset: DataFrame) -> "OneVsRestBoostingModel":
         data = dataset.select("features", LABEL_INDEX, WEIGHT)
-        models = []
-        for k in range(self.getOrDefault("numClasses")):
+        return OneVsRestBoostingModel(self.fit_binary_models(data))
+
+    def fit_binary_models(self, data: DataFrame) -> list:
+        """One binary model per class, fitted concurrently.
+
+        Each fit is a series of distributed jobs; submitting the classes from
+        separate driver threads lets their jobs share the cluster.
+        """
+        def fit_one(k):
             part = data.withColumn("_is_class", (F.col(LABEL_INDEX) == k).cast("double"))
-            models.append(self.binary_learner().fit(part))
-        return OneVsRestBoostingModel(models)
+            return self.binary_learner().fit(part)
+
+        with ThreadPoolExecutor(max_workers=self.getOrDefault("numClasses")) as pool:
+            return list(pool.map(fit_one, range(self.getOrDefault("numClasses"))))
 
 
 class OneVsRestBoostingModel(Model):
@@ -171,3 +181,34 @@ def general_pipeline(learner=None, max_features: int | None = None) -> Pipeline:
 def predict_levels(model: PipelineModel, df: DataFrame, id_col: str) -> DataFrame:
     """``(id, prediction)`` with prediction as the 1-based level."""
     return model.transform(df).select(id_col, unshift_prediction().alias("prediction"))
+
+
+def boosting_curve(train: DataFrame, valid: DataFrame, rounds: int = 100, patience: int = 50,
+                   max_depth: int = 3, step_size: float = 0.3, num_classes: int = 5,
+                   seed: int = SEED) -> tuple[list[float], int, int]:
+    """Validation loss per boosting round and the early-stopping round.
+
+    ``train`` and ``valid`` carry ``features``, the 0-based label and the
+    class weight. One-vs-rest boosted trees are fitted for ``rounds`` rounds;
+    the validation loss of round r is the sum over classes of the binary
+    log-loss of the first r trees (from ``evaluateEachIteration``, one
+    distributed pass per class). Returns the curve, the best round and the
+    round at which training with ``patience`` would stop (the first round
+    that the next ``patience`` rounds fail to improve on).
+    """
+    ovr = OneVsRestBoosting(maxIter=rounds, maxDepth=max_depth, stepSize=step_size,
+                            numClasses=num_classes, seed=seed)
+    models = ovr.fit_binary_models(train.select("features", LABEL_INDEX, WEIGHT))
+    curve = [0.0] * rounds
+    for k, model in enumerate(models):
+        part = valid.withColumn("_is_class", (F.col(LABEL_INDEX) == k).cast("double"))
+        for r, loss in enumerate(model.evaluateEachIteration(part)):
+            curve[r] += loss
+    best = min(range(rounds), key=lambda r: curve[r]) + 1
+    stop = rounds
+    for r in range(rounds):
+        ahead = curve[r + 1:r + 1 + patience]
+        if len(ahead) == patience and min(ahead) >= curve[r]:
+            stop = r + 1
+            break
+    return curve, best, stop

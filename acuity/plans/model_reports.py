@@ -236,3 +236,26 @@ def vocabulary_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_cascade(spark: SparkSession, path: str) -> TriageCascadeModel:
     return TriageCascadeModel.load(spark, path)
+
+
+def early_stopping_rounds(spark: SparkSession, data_dir: str, rounds: int = 100,
+                          patience: int = 50, step_size: float = 0.3) -> DataFrame:
+    """Validation loss of the boosted general model per round, and where
+    ``patience`` rounds without gain would stop it.
+
+    Feature state and class weights are fitted on folds 2-5 and the
+    validation fold is fold 1. Columns: round, validation_loss, is_best,
+    stop_round (the round kept by early stopping; equal on every row).
+    """
+    from acuity.models.learners import BalancedWeights, boosting_curve
+    from pyspark.ml import Pipeline
+    train, _ = model_inputs(spark, data_dir)
+    data = ev.folded(train)
+    fit_rows, valid_rows = data.where(F.col("fold") != 1), data.where(F.col("fold") == 1)
+    prep = Pipeline(stages=[BalancedWeights(), TriageFeatures()]).fit(fit_rows)
+    ready_fit = cut_lineage(prep.transform(fit_rows).select("features", "label_index", "class_weight"))
+    ready_valid = cut_lineage(prep.transform(valid_rows).select("features", "label_index", "class_weight"))
+    curve, best, stop = boosting_curve(ready_fit, ready_valid, rounds, patience,
+                                       step_size=step_size)
+    rows = [(r + 1, float(loss), r + 1 == best, stop) for r, loss in enumerate(curve)]
+    return spark.createDataFrame(rows, "round int, validation_loss double, is_best boolean, stop_round int")
