@@ -185,16 +185,18 @@ def predict_levels(model: PipelineModel, df: DataFrame, id_col: str) -> DataFram
 
 def boosting_curve(train: DataFrame, valid: DataFrame, rounds: int = 100, patience: int = 50,
                    max_depth: int = 3, step_size: float = 0.3, num_classes: int = 5,
-                   seed: int = SEED) -> tuple[list[float], int, int]:
+                   seed: int = SEED) -> tuple[list[float], int, bool]:
     """Validation loss per boosting round and the early-stopping round.
 
     ``train`` and ``valid`` carry ``features``, the 0-based label and the
     class weight. One-vs-rest boosted trees are fitted for ``rounds`` rounds;
     the validation loss of round r is the sum over classes of the binary
     log-loss of the first r trees (from ``evaluateEachIteration``, one
-    distributed pass per class). Returns the curve, the best round and the
-    round at which training with ``patience`` would stop (the first round
-    that the next ``patience`` rounds fail to improve on).
+    distributed pass per class). Returns the curve, the round early stopping
+    keeps and whether ``patience`` rounds without gain were seen before the
+    round budget ran out. As in patience-based early stopping, the kept round
+    is the first one that the next ``patience`` rounds fail to improve on, or
+    the best round when training ends first.
     """
     ovr = OneVsRestBoosting(maxIter=rounds, maxDepth=max_depth, stepSize=step_size,
                             numClasses=num_classes, seed=seed)
@@ -204,11 +206,10 @@ def boosting_curve(train: DataFrame, valid: DataFrame, rounds: int = 100, patien
         part = valid.withColumn("_is_class", (F.col(LABEL_INDEX) == k).cast("double"))
         for r, loss in enumerate(model.evaluateEachIteration(part)):
             curve[r] += loss
-    best = min(range(rounds), key=lambda r: curve[r]) + 1
-    stop = rounds
-    for r in range(rounds):
-        ahead = curve[r + 1:r + 1 + patience]
-        if len(ahead) == patience and min(ahead) >= curve[r]:
-            stop = r + 1
-            break
-    return curve, best, stop
+    best_so_far = 0
+    for r in range(1, rounds):
+        if curve[r] < curve[best_so_far]:
+            best_so_far = r
+        elif r - best_so_far >= patience:
+            return curve, best_so_far + 1, True
+    return curve, best_so_far + 1, False

@@ -244,8 +244,9 @@ def early_stopping_rounds(spark: SparkSession, data_dir: str, rounds: int = 100,
     ``patience`` rounds without gain would stop it.
 
     Feature state and class weights are fitted on folds 2-5 and the
-    validation fold is fold 1. Columns: round, validation_loss, is_best,
-    stop_round (the round kept by early stopping; equal on every row).
+    validation fold is fold 1. Columns: round, validation_loss, is_best
+    (the round early stopping keeps), stopped_early (true when ``patience``
+    rounds without gain came before the round budget; equal on every row).
     """
     from acuity.models.learners import BalancedWeights, boosting_curve
     from pyspark.ml import Pipeline
@@ -255,7 +256,8 @@ def early_stopping_rounds(spark: SparkSession, data_dir: str, rounds: int = 100,
     prep = Pipeline(stages=[BalancedWeights(), TriageFeatures()]).fit(fit_rows)
     ready_fit = cut_lineage(prep.transform(fit_rows).select("features", "label_index", "class_weight"))
     ready_valid = cut_lineage(prep.transform(valid_rows).select("features", "label_index", "class_weight"))
-    curve, best, stop = boosting_curve(ready_fit, ready_valid, rounds, patience,
-                                       step_size=step_size)
-    rows = [(r + 1, float(loss), r + 1 == best, stop) for r, loss in enumerate(curve)]
-    return spark.createDataFrame(rows, "round int, validation_loss double, is_best boolean, stop_round int")
+    curve, kept, stopped = boosting_curve(ready_fit, ready_valid, rounds, patience,
+                                          step_size=step_size)
+    rows = [(r + 1, float(loss), r + 1 == kept, stopped) for r, loss in enumerate(curve)]
+    return spark.createDataFrame(
+        rows, "round int, validation_loss double, is_best boolean, stopped_early boolean")
