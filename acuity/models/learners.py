@@ -95,7 +95,7 @@ class BalancedWeightsModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 def default_learner():
     """Class-weighted multinomial logistic regression."""
     return LogisticRegression(featuresCol="features", labelCol=LABEL_INDEX, weightCol=WEIGHT,
-                              family="multinomial", maxIter=50, regParam=1e-4,
+                              family="multinomial", maxIter=25, regParam=1e-4,
                               elasticNetParam=0.0, tol=1e-6)
 
 

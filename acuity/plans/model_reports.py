@@ -261,3 +261,14 @@ def early_stopping_rounds(spark: SparkSession, data_dir: str, rounds: int = 100,
     rows = [(r + 1, float(loss), r + 1 == kept, stopped) for r, loss in enumerate(curve)]
     return spark.createDataFrame(
         rows, "round int, validation_loss double, is_best boolean, stopped_early boolean")
+
+
+def cascade_cv_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the whole three-tier cascade, per tier and overall.
+
+    For each of 5 stratified folds the routing table, specialist and general
+    model are fitted on the other folds and predict the fold's visits.
+    Columns: source (tier1, tier2, tier3 or all), n, n_correct, accuracy.
+    """
+    train, _ = model_inputs(spark, data_dir)
+    return ev.tier_accuracy(ev.cascade_out_of_fold(train))
