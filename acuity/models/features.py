@@ -76,11 +76,11 @@ class TriageFeatures(Estimator, _FeatureParams, DefaultParamsReadable, DefaultPa
         medians = fx.medians_dict(fx.fit_medians(dataset, vitals)) if vitals else {}
         shares: list[list] = []
         if cats:
-            share_df = fx.fit_frequencies(dataset, cats)
-            if share_df.count() > BROADCAST_MAX_ROWS:
+            # One job: fetch at most one row past the limit, then check it.
+            rows = fx.fit_frequencies(dataset, cats).limit(BROADCAST_MAX_ROWS + 1).collect()
+            if len(rows) > BROADCAST_MAX_ROWS:
                 raise ValueError("category columns hold too many distinct values to encode")
-            shares = [[r["column_name"], r["value"], float(r["share"])]
-                      for r in share_df.collect()]
+            shares = [[r["column_name"], r["value"], float(r["share"])] for r in rows]
         text = self.getOrDefault("textCol")
         vocab: list[list] = []
         if text in dataset.columns:

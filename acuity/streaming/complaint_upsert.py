@@ -9,7 +9,9 @@ does not depend on arrival order or restarts.
 
 Each micro-batch emits the patients whose row changed (update mode); the
 batch is written as a keyed delta. The current table is the latest delta of
-each patient.
+each patient. Every ``compact_every`` batches the current table is written
+as a snapshot, so reading it touches one snapshot plus the deltas after it
+rather than every delta ever written.
 """
 
 from __future__ import annotations
@@ -51,10 +53,13 @@ def merged_records(records: DataFrame) -> DataFrame:
 
 
 def start_upsert(spark: SparkSession, source: DataFrame, table_dir: str, checkpoint_dir: str,
-                 available_now: bool = True):
+                 available_now: bool = True, compact_every: int = 20):
     """Start the streaming upsert of ``source`` records into ``table_dir``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{table_dir}/deltas", batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            snapshot = read_current(spark, table_dir, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{table_dir}/snapshots/upto={batch_id}")
 
     writer = (merged_records(source).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(upsert))
@@ -63,9 +68,37 @@ def start_upsert(spark: SparkSession, source: DataFrame, table_dir: str, checkpo
     return writer.start()
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The keyed table: each patient's row from its latest delta."""
+def _latest_snapshot(spark: SparkSession, table_dir: str, upto: int | None) -> int | None:
+    """Batch id of the newest complete snapshot at or before ``upto``."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/snapshots")
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    ids = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        done = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("upto=") and fs.exists(done):
+            b = int(name.split("=", 1)[1])
+            if upto is None or b < upto:
+                ids.append(b)
+    return max(ids) if ids else None
+
+
+def read_current(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """The keyed table: each patient's row from its latest delta.
+
+    Reads the newest snapshot and the deltas written after it; with ``upto``
+    the table is as of that batch id.
+    """
     deltas = read_batches(spark, f"{table_dir}/deltas", TABLE_SCHEMA)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    snap_id = _latest_snapshot(spark, table_dir, upto)
+    if snap_id is not None:
+        snapshot = (spark.read.parquet(f"{table_dir}/snapshots/upto={snap_id}")
+                    .withColumn("batch_id", F.lit(snap_id)))
+        deltas = deltas.where(F.col("batch_id") > snap_id).unionByName(snapshot)
     latest = deltas.groupBy(ID_COL).agg(F.max_by(
         F.struct(TEXT_COL, RECORDED_AT_COL, CHANNEL_COL, "n_records"), F.col("batch_id")).alias("r"))
     return latest.select(ID_COL, "r.*")
