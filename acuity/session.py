@@ -67,7 +67,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint or a cache, and keeps later plans short.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so the checkpoint write reads the rows computed by the
+    # first pass instead of computing them again; the cache is dropped after.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
