@@ -33,17 +33,12 @@ def _keys(id_col) -> list[str]:
 def document_terms(visits: DataFrame, id_col=ID_COL, text_col: str = TEXT_COL) -> DataFrame:
     """``(id, term, n)``: occurrences of each term in each visit's document.
 
-    ``id_col`` may be a list of key columns.
+    ``id_col`` may be a list of key columns. Counting is a grouped aggregate,
+    linear in the text length however long a note is.
     """
     keys = _keys(id_col)
-    # Count within the row: each distinct term with its number of
-    # occurrences, so no shuffle by (id, term) is needed.
-    t = F.col("_t")
-    counted = F.transform(F.array_distinct(t), lambda u: F.struct(
-        u.alias("term"), F.size(F.filter(t, lambda x: x == u)).cast("long").alias("n")))
-    return (visits.select(*keys, terms(document_text(text_col)).alias("_t"))
-            .select(*keys, F.explode(counted).alias("tn"))
-            .select(*keys, "tn.term", "tn.n"))
+    exploded = visits.select(*keys, F.explode(terms(document_text(text_col))).alias("term"))
+    return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
 def fit_vocabulary(doc_terms: DataFrame, n_docs, max_features: int = TFIDF_MAX_FEATURES,

@@ -103,6 +103,26 @@ def sized_join(left: DataFrame, right: DataFrame, on, how: str = "left",
     return left.join(right, on, how)
 
 
+def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
+                max_broadcast_rows: int = BROADCAST_MAX_ROWS, salts: int = 32) -> DataFrame:
+    """Join many rows to a table with one row per ``key``, safe under skew.
+
+    A single key value may hold a large share of ``left`` (one complaint
+    text can cover a tenth of all visits). When ``right`` is within
+    ``max_broadcast_rows`` it is broadcast and nothing is shuffled.
+    Otherwise the join is salted: each left row gets one of ``salts``
+    buckets from a hash of the whole row, and every right row is copied into
+    all buckets, so a hot key is spread over ``salts`` tasks. Works for
+    inner, left, left-semi and left-anti joins.
+    """
+    if right.count() <= max_broadcast_rows:
+        return left.join(F.broadcast(right), key, how)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
+    salted_left = left.withColumn("_salt", bucket)
+    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
+
+
 def local_dir_ok(path: str) -> bool:
     """True when ``path`` is a plain local folder (used only by tests)."""
     return os.path.isdir(path)

@@ -142,3 +142,17 @@ def test_missing_profile_counts_tokens_and_nan(spark):
                                "s string, d double, i int")
     got = {r["column_name"]: r["n_missing"] for r in pf.missing_profile(df).collect()}
     assert got == {"s": 2, "d": 2, "i": 1}
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    from acuity.session import lookup_join
+    # A made-up hot key: one text holds most rows.
+    left = spark.createDataFrame([(i, "hot" if i % 10 else f"t{i % 7}") for i in range(300)],
+                                 "id int, chief_complaint_raw string")
+    right = spark.createDataFrame([("hot", 1), ("t0", 2), ("t3", 3)],
+                                  "chief_complaint_raw string, label int")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        plain = sorted(map(tuple, left.join(right, "chief_complaint_raw", how).collect()))
+        salted = sorted(map(tuple, lookup_join(left, right, "chief_complaint_raw", how,
+                                               max_broadcast_rows=0, salts=8).collect()))
+        assert salted == plain, how
