@@ -174,9 +174,25 @@ HISTORY_CONSOLIDATE_SQL = "WITH d AS (SELECT DISTINCT * FROM (SELECT patient_id,
     ", count(*) AS n_records, count(*) > 1 AS conflicting FROM d GROUP BY patient_id"
 
 
+# Column order of the model-ready visit table: key, arrival, categories,
+# age, vitals, scores and counts, then the label.
+MODEL_COLUMN_ORDER = (["patient_id", "arrival_time", "arrival_hour", "arrival_day", "arrival_mode",
+                       "sex", "insurance_type", "language", "mental_status", "age"]
+                      + VITAL_COLS
+                      + ["news2_score", "gcs_total", "pain_score", "num_comorbidities",
+                         "num_prior_ed_visits_12m", "num_prior_admissions_12m",
+                         "num_active_medications", "triage_acuity"])
+
+
 def drop_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training visits without outcome and staff or site columns."""
-    return fx.drop_leakage(TriageTables(spark, data_dir).train)
+    """Training visits without outcome and staff or site columns.
+
+    The id stays as the key and the level as the label; columns come in the
+    model-ready order, with any unlisted column after them.
+    """
+    kept = fx.drop_leakage(TriageTables(spark, data_dir).train)
+    first = [c for c in MODEL_COLUMN_ORDER if c in kept.columns]
+    return kept.select(*first, *[c for c in kept.columns if c not in first])
 
 
 def specialist_cohort_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +220,6 @@ SELECT triage_acuity, count(*) AS n,
        (SELECT count(*) FROM visits_train) / ((SELECT count(DISTINCT triage_acuity) FROM visits_train) * count(*)) AS weight
 FROM visits_train GROUP BY triage_acuity
 """
+
+
+DROP_LEAKAGE_SQL = "SELECT " + ", ".join(MODEL_COLUMN_ORDER) + " FROM visits_train"

@@ -199,3 +199,9 @@ def vital_values(df: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), clean_double(c).alias("v"),
                  F.isnan(F.col(c)).alias("is_nan"))
         for c in VITAL_COLS])).alias("kv")).select("kv.*")
+
+
+TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
+    f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS n_columns"
+    for t in ["visits_train", "visits_test", "chief_complaints", "patient_history"])
