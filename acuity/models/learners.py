@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from acuity.config import LABEL_COL, SEED
 from acuity.models.features import TriageFeatures
+from acuity.session import with_one_row
 
 LABEL_INDEX = "label_index"
 WEIGHT = "class_weight"
@@ -37,7 +38,7 @@ def class_weight_table(df: DataFrame, label_col: str = LABEL_COL) -> DataFrame:
     """
     counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
     tot = counts.agg(F.sum("n").alias("_N"), F.count(F.lit(1)).alias("_k"))
-    return (counts.crossJoin(F.broadcast(tot))
+    return (with_one_row(counts, tot)
             .select(label_col, F.col("n").cast("long"),
                     (F.col("_N") / (F.col("_k") * F.col("n"))).alias("weight")))
 

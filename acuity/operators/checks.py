@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acuity.config import ID_COL, LABEL_COL, LABEL_MAX, LABEL_MIN
+from acuity.session import with_one_row
 
 
 class CheckFailed(ValueError):
@@ -53,7 +54,7 @@ def submission_template(template: DataFrame, test: DataFrame, id_col: str = ID_C
     extra = t_ids.join(v_ids, id_col, "left_anti").agg(
         F.count(F.lit(1)).cast("long").alias("extra_ids"))
     columns_ok = tuple(template.columns) == tuple(expected_columns)
-    out = (t_stats.crossJoin(test_rows).crossJoin(missing).crossJoin(extra)
+    out = (with_one_row(with_one_row(with_one_row(t_stats, test_rows), missing), extra)
            .select("template_rows", "test_rows", "missing_ids", "extra_ids", "repeated_ids",
                    F.lit(columns_ok).alias("columns_ok")))
     ok = (F.col("columns_ok") & (F.col("missing_ids") == 0) & (F.col("extra_ids") == 0)
@@ -73,7 +74,7 @@ def visit_ids(train: DataFrame, test: DataFrame, id_col: str = ID_COL) -> DataFr
         F.count_if((F.col("tr") > 0) & (F.col("te") > 0)).cast("long").alias("in_both"))
     nulls = both.agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
                      F.count_if(F.col(id_col).isNull()).cast("long").alias("null_ids"))
-    out = nulls.crossJoin(stats)
+    out = with_one_row(nulls, stats)
     ok = ((F.col("null_ids") == 0) & (F.col("train_repeats") == 0)
           & (F.col("test_repeats") == 0) & (F.col("in_both") == 0))
     return out.withColumn("ok", ok)

@@ -24,8 +24,9 @@ def latest_record_key(recorded_at: str = RECORDED_AT_COL, text: str = TEXT_COL):
     combined map-side and a patient with very many records costs one row per
     task before the shuffle.
     """
+    # A record without a time sorts after every timed record.
     return F.struct(
-        (-F.unix_micros(F.col(recorded_at))).alias("neg_micros"),
+        F.coalesce(-F.unix_micros(F.col(recorded_at)), F.lit(2**63 - 1)).alias("neg_micros"),
         F.col(text).isNull().alias("text_null"),
         F.col(text).alias("text"),
     )

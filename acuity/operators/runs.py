@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acuity.operators.ordering import ordered_row_number, previous_value
+from acuity.session import with_one_row
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 CV_RUN = "cv_run"
@@ -59,7 +60,7 @@ def run_history(log: DataFrame) -> DataFrame:
     numbered = numbered_runs(log)
     with_prev = previous_value(numbered, "run_num", "cv_score", "_prev")
     best = numbered.agg(F.max("cv_score").alias("_best"))
-    return (with_prev.crossJoin(F.broadcast(best))
+    return (with_one_row(with_prev, best)
             .withColumn("delta", F.col("cv_score") - F.col("_prev"))
             .withColumn("is_best", F.coalesce(F.col("cv_score") == F.col("_best"), F.lit(False)))
             .drop("_prev", "_best"))
@@ -82,7 +83,7 @@ def run_summary(log: DataFrame) -> DataFrame:
     stats = runs.agg(F.max("cv_score").alias("best_score"),
                      F.count(F.lit(1)).cast("long").alias("n_runs"))
     latest = last_runs(log, 1).select(F.col("cv_score").alias("latest_score"))
-    return (stats.join(latest, how="left")
+    return (with_one_row(stats, latest, "left")
             .select("best_score", "latest_score", "n_runs"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from acuity.config import ID_COL, TEXT_COL, TFIDF_MAX_FEATURES, TFIDF_MIN_DF, UNKNOWN_TEXT
 from acuity.functions.text import terms
+from acuity.session import with_one_row
 
 
 def document_text(text_col: str = TEXT_COL):
@@ -57,7 +58,7 @@ def fit_vocabulary(doc_terms: DataFrame, n_docs, max_features: int = TFIDF_MAX_F
     numbered = kept.withColumn(
         "term_index", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
     if isinstance(n_docs, DataFrame):
-        numbered = numbered.crossJoin(F.broadcast(n_docs.select("n_docs")))
+        numbered = with_one_row(numbered, n_docs.select("n_docs"))
         n = F.col("n_docs")
     else:
         n = F.lit(int(n_docs))

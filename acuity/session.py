@@ -103,6 +103,18 @@ def sized_join(left: DataFrame, right: DataFrame, on, how: str = "left",
     return left.join(right, on, how)
 
 
+def with_one_row(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach the columns of a one-row DataFrame (an aggregate) to every row.
+
+    An equi-join on a constant key with the one-row side broadcast; the large
+    side is never shuffled or paired with more than that row.
+    """
+    key = "_one_row_key"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, how)
+            .drop(key))
+
+
 def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                 max_broadcast_rows: int = BROADCAST_MAX_ROWS, salts: int = 32) -> DataFrame:
     """Join many rows to a table with one row per ``key``, safe under skew.

@@ -32,7 +32,7 @@ def current_record_key():
     """Struct whose minimum is the current record: latest, then smallest text
     (NULL last), then smallest channel (NULL last)."""
     return F.struct(
-        (-F.unix_micros(F.col(RECORDED_AT_COL))).alias("neg_micros"),
+        F.coalesce(-F.unix_micros(F.col(RECORDED_AT_COL)), F.lit(2**63 - 1)).alias("neg_micros"),
         F.col(TEXT_COL).isNull().alias("text_null"), F.col(TEXT_COL).alias("text"),
         F.col(CHANNEL_COL).isNull().alias("channel_null"), F.col(CHANNEL_COL).alias("channel"),
         F.col(RECORDED_AT_COL).alias("recorded_at"))

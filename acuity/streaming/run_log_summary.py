@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acuity.operators.runs import CV_RUN, ascending_nulls_first, parse_run_time
-from acuity.session import work_path
+from acuity.session import with_one_row, work_path
 from acuity.streaming.sources import read_parquet_stream, run_to_end, write_batch
 
 RUN_FIELDS = ["ts", "cv_score", "cv_std", "status"]
@@ -40,7 +40,7 @@ def merge_summary(prev: DataFrame, runs: DataFrame) -> DataFrame:
     last_arr = last.agg(F.collect_list(F.struct(*RUN_FIELDS)).alias("last_runs"))
     prev_stats = prev.agg(F.coalesce(F.sum("n_runs"), F.lit(0)).alias("pn"),
                           F.max("best_score").alias("pb"))
-    return (prev_stats.crossJoin(stats).crossJoin(last_arr)
+    return (with_one_row(with_one_row(prev_stats, stats), last_arr)
             .select((F.col("pn") + F.col("n")).cast("long").alias("n_runs"),
                     F.greatest("pb", "b").alias("best_score"), "last_runs"))
 

@@ -156,3 +156,19 @@ def test_salted_lookup_join_equals_plain_join(spark):
         salted = sorted(map(tuple, lookup_join(left, right, "chief_complaint_raw", how,
                                                max_broadcast_rows=0, salts=8).collect()))
         assert salted == plain, how
+
+
+def test_current_complaint_rules(spark):
+    from datetime import datetime
+    from acuity.operators.complaints import current_complaints
+    t1, t2 = datetime(2025, 1, 1, 10, 0), datetime(2025, 1, 1, 11, 0)
+    rows = [
+        ("a", "old", t1), ("a", "new b", t2), ("a", "new a", t2),   # tie: smallest text
+        ("b", "text", t1), ("b", None, t2),                          # latest is NULL: none
+        ("c", "kept", t1), ("c", "later", None),                     # no time loses
+        ("d", "", t2), ("d", "x", t1),                               # latest empty: none
+        ("e", None, t2), ("e", "z", t2),                             # NULL text loses a tie
+    ]
+    df = spark.createDataFrame(rows, "patient_id string, chief_complaint_raw string, recorded_at timestamp")
+    got = {r[0]: r[1] for r in current_complaints(df).collect()}
+    assert got == {"a": "new a", "c": "kept", "e": "z"}
