@@ -89,7 +89,7 @@ class TriageFeatures(Estimator, _FeatureParams, DefaultParamsReadable, DefaultPa
             voc = tfidf.fit_vocabulary(docs, n_docs, self.getOrDefault("maxFeatures"),
                                        self.getOrDefault("minDf"))
             # At most maxFeatures rows.
-            vocab = [[r["term"], int(r["term_index"]), float(r["idf"])]
+            vocab = [[r["term"], int(r["term_index"]), float(r["idf"]), int(r["total_count"])]
                      for r in voc.orderBy("term_index").collect()]
             if not vocab:
                 raise ValueError("the complaint vocabulary is empty")
@@ -132,7 +132,7 @@ class TriageFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, DefaultP
 
     medians = Param(Params._dummy(), "medians", "JSON: column -> median", TypeConverters.toString)
     shares = Param(Params._dummy(), "shares", "JSON: [column, value, share]", TypeConverters.toString)
-    vocabulary = Param(Params._dummy(), "vocabulary", "JSON: [term, index, idf]",
+    vocabulary = Param(Params._dummy(), "vocabulary", "JSON: [term, index, idf, total_count]",
                        TypeConverters.toString)
 
     def __init__(self):
@@ -143,9 +143,24 @@ class TriageFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, DefaultP
         return json.loads(self.getOrDefault("medians"))
 
     def vocabulary_table(self, spark) -> DataFrame:
-        rows = json.loads(self.getOrDefault("vocabulary"))
+        rows = [v[:3] for v in json.loads(self.getOrDefault("vocabulary"))]
         return spark.createDataFrame(rows, "term string, term_index int, idf double")
 
+    def with_max_features(self, n: int) -> "TriageFeaturesModel":
+        """The same state with the vocabulary cut to its ``n`` most frequent terms.
+
+        The vocabulary keeps the top terms by total count (ties by term), so
+        cutting a fitted vocabulary equals fitting with the smaller cap; idf
+        depends only on document frequency and is unchanged. Terms are
+        renumbered in code-point order.
+        """
+        vocab = json.loads(self.getOrDefault("vocabulary"))
+        kept = sorted(vocab, key=lambda v: (-v[3], v[0]))[:n]
+        kept = [[t, i, idf, tc] for i, (t, _, idf, tc) in enumerate(sorted(kept, key=lambda v: v[0]))]
+        model = self.copy()
+        model._set(vocabulary=json.dumps(kept), maxFeatures=n)
+        return model
+
     def input_columns(self, dataset: DataFrame) -> list[str]:
         """Names of the numeric columns assembled before the term weights."""
         cols = [c for c in self.getOrDefault("vitalCols") if c in dataset.columns]
@@ -189,7 +204,7 @@ class TriageFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, DefaultP
         df = df.withColumns({c: F.coalesce(clean_double(c), F.lit(0.0)) for c in numeric})
         inputs = list(numeric)
         if text in dataset.columns:
-            vocab = json.loads(self.getOrDefault("vocabulary"))
+            vocab = [v[:3] for v in json.loads(self.getOrDefault("vocabulary"))]
             size = len(vocab)
             to_vector = term_vector_udf(vocab, size)
             df = df.withColumn("term_weights",

@@ -218,17 +218,29 @@ def cv_record_now(acc: DataFrame) -> DataFrame:
 def vocabulary_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-fold accuracy of the general model for several vocabulary sizes.
 
-    Columns: max_features, vocabulary_size, accuracy, gain (change from the
-    next smaller size).
+    Feature state is fitted once on folds 2-5 with the largest vocabulary;
+    each smaller vocabulary is its top terms by total count, which is what a
+    separate fit with that cap would learn. Only the learner is refitted per
+    size. Columns: max_features, vocabulary_size, accuracy, gain (change
+    from the next smaller size).
     """
+    from acuity.models.learners import BalancedWeights, default_learner
     train, _ = model_inputs(spark, data_dir)
     data = ev.folded(train)
+    fit_rows, held = data.where(F.col("fold") != 1), data.where(F.col("fold") == 1)
+    weights = BalancedWeights().fit(fit_rows)
+    full = TriageFeatures(maxFeatures=max(VOCABULARY_SIZES)).fit(fit_rows)
     rows = []
     for size in VOCABULARY_SIZES:
-        pred = cut_lineage(ev.predict_fold(data, 1, lambda s=size: general_pipeline(max_features=s)))
-        acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        rows.append((size, float(acc)))
-    df = spark.createDataFrame(rows, "max_features int, accuracy double")
+        feats = full.with_max_features(size)
+        ready = cut_lineage(feats.transform(weights.transform(fit_rows))
+                            .select("features", "label_index", "class_weight"))
+        model = default_learner().fit(ready)
+        pred = model.transform(feats.transform(held))
+        acc = pred.agg(F.avg((F.col("prediction") == F.col("label_index")).cast("double"))).first()[0]
+        n_terms = len(json.loads(feats.getOrDefault("vocabulary")))
+        rows.append((size, n_terms, float(acc)))
+    df = spark.createDataFrame(rows, "max_features int, vocabulary_size int, accuracy double")
     from pyspark.sql import Window
     return df.withColumn("gain", F.col("accuracy") - F.lag("accuracy").over(
         Window.orderBy("max_features")))
