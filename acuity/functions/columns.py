@@ -36,15 +36,3 @@ def is_missing(col: str, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return c.isNull() | c.isin(*MISSING_TOKENS)
     return c.isNull()
-
-
-def round_half_up(col, places: int = 6) -> Column:
-    """Round half away from zero to ``places`` decimals (Spark's ``round``)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(c, places)
-
-
-def safe_share(numerator, denominator) -> Column:
-    """numerator / denominator as a double, NULL when the denominator is 0."""
-    return F.try_divide(F.lit(numerator).cast("double") if not isinstance(numerator, Column)
-                        else numerator.cast("double"), denominator)

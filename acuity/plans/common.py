@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acuity.config import ID_COL, LABEL_COL, TEXT_COL
+from acuity.config import ID_COL, LABEL_COL
 from acuity.operators.complaints import attach_complaint
 from acuity.sources.tables import TriageTables
 

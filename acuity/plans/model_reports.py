@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from acuity.config import ID_COL, LABEL_COL, SPECIALIST_COLS, TEXT_COL
 from acuity.models import evaluation as ev
-from acuity.models.cascade import TriageCascade, TriageCascadeModel, tier_counts
+from acuity.models.cascade import TriageCascade, tier_counts
 from acuity.models.features import TriageFeatures, TriageFeaturesModel
 from acuity.models.learners import general_pipeline, predict_levels, shift_label
 from acuity.models.specialist import fit_specialist, specialist_levels
@@ -246,10 +246,6 @@ def vocabulary_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         Window.orderBy("max_features")))
 
 
-def load_cascade(spark: SparkSession, path: str) -> TriageCascadeModel:
-    return TriageCascadeModel.load(spark, path)
-
-
 def early_stopping_rounds(spark: SparkSession, data_dir: str, rounds: int = 100,
                           patience: int = 50, step_size: float = 0.3) -> DataFrame:
     """Validation loss of the boosted general model per round, and where

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.config import ID_COL, LABEL_COL, TEXT_COL, VITAL_COLS
-from acuity.functions.columns import clean_double
 from acuity.operators import lookup as lk
 from acuity.operators import profile as pf
 from acuity.plans.common import COMPLAINT_CTE, train_with_text
@@ -193,14 +192,6 @@ UNION ALL SELECT 'pct_ambiguous', CASE WHEN count(*) = 0 THEN 0.0
 """
 
 
-def vital_values(df: DataFrame) -> DataFrame:
-    """Long form of the vitals, ``(column_name, v)`` with NaN as NULL."""
-    return df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), clean_double(c).alias("v"),
-                 F.isnan(F.col(c)).alias("is_nan"))
-        for c in VITAL_COLS])).alias("kv")).select("kv.*")
-
-
 TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
     f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS n_columns"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from acuity.operators import runs as rn
 from acuity.sources.tables import TriageTables

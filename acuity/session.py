@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -89,20 +88,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(n)
 
 
-def sized_join(left: DataFrame, right: DataFrame, on, how: str = "left",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join to a fitted-state table, broadcasting it only if it is small.
-
-    The row count of ``right`` is measured first; a table within ``max_rows``
-    is broadcast so the large side is never shuffled, a larger one is joined
-    by shuffle (AQE may still pick a broadcast from run-time sizes).
-    """
-    n = right.count()
-    if n <= max_rows:
-        right = F.broadcast(right)
-    return left.join(right, on, how)
-
-
 def with_one_row(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the columns of a one-row DataFrame (an aggregate) to every row.
 
@@ -133,8 +118,3 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
     salted_left = left.withColumn("_salt", bucket)
     salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
-
-
-def local_dir_ok(path: str) -> bool:
-    """True when ``path`` is a plain local folder (used only by tests)."""
-    return os.path.isdir(path)
