@@ -3,7 +3,8 @@
 The cascade (routing table, specialist, general model) is fitted on the
 training visits before the stream starts, and the complaint and history
 tables are reduced to one row per patient once. Each micro-batch of
-arriving visits is joined to them and scored; scored rows are written per
+arriving visits is joined to them (broadcasting the batch's ids, so the
+static tables are not reshuffled per batch) and scored; scored rows are written per
 batch id. Visits already seen are dropped by the stream's de-duplication
 state, so a visit delivered again after a restart is scored once.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acuity.config import HISTORY_FLAGS, ID_COL, LABEL_COL
+from acuity.config import BROADCAST_MAX_ROWS, HISTORY_FLAGS, ID_COL, LABEL_COL
 from acuity.models.cascade import TriageCascade, TriageCascadeModel
 from acuity.operators.complaints import current_complaints
 from acuity.operators.history import merged_flags
@@ -25,6 +26,20 @@ from acuity.streaming.sources import read_batches, read_parquet_stream, run_to_e
 SCORED_SCHEMA = f"{ID_COL} string, arrival_time timestamp, {LABEL_COL} int, source string"
 
 
+def enrich(batch: DataFrame, table: DataFrame, small_batch: bool) -> DataFrame:
+    """Left-join a per-patient static table to a micro-batch of visits.
+
+    A small batch's ids are broadcast, so the large static table is scanned
+    but never shuffled; only the matched rows (at most one per visit) meet
+    the batch again. A large batch uses an ordinary shuffle join.
+    """
+    if not small_batch:
+        return batch.join(table, ID_COL, "left")
+    ids = batch.select(ID_COL).distinct()
+    matched = table.join(F.broadcast(ids), ID_COL, "inner")
+    return batch.join(matched, ID_COL, "left")
+
+
 def start_scoring(spark: SparkSession, model: TriageCascadeModel, visits: DataFrame,
                   complaints: DataFrame, history: DataFrame, out_dir: str,
                   checkpoint_dir: str, available_now: bool = True):
@@ -33,11 +48,14 @@ def start_scoring(spark: SparkSession, model: TriageCascadeModel, visits: DataFr
     ``complaints`` and ``history`` are static per-patient tables.
     """
     def score(batch: DataFrame, batch_id: int) -> None:
-        enriched = (batch.join(complaints, ID_COL, "left").join(history, ID_COL, "left"))
+        batch = batch.persist()
+        small = batch.count() <= BROADCAST_MAX_ROWS
+        enriched = enrich(enrich(batch, complaints, small), history, small)
         preds = model.transform(enriched, materialize=True)
         out = (preds.join(batch.select(ID_COL, "arrival_time"), ID_COL)
                .select(ID_COL, "arrival_time", F.col("prediction").alias(LABEL_COL), "source"))
         write_batch(out, f"{out_dir}/scored", batch_id)
+        batch.unpersist()
 
     writer = (visits.dropDuplicates([ID_COL]).writeStream
               .option("checkpointLocation", checkpoint_dir).foreachBatch(score))
