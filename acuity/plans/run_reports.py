@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity.operators import runs as rn
-from acuity.sources.tables import TriageTables
+from acuity.sources.run_log import RUN_LOG_SCHEMA
+from acuity.sources.tables import RUN_LOG, TriageTables, table_path
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run-log table; a missing log is a log with no runs."""
+    path = table_path(data_dir, RUN_LOG)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        return spark.createDataFrame([], RUN_LOG_SCHEMA)
     return TriageTables(spark, data_dir).run_log
 
 
