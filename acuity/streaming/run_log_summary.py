@@ -10,7 +10,7 @@ are written per batch id, so a replayed batch rewrites its own summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.operators.runs import CV_RUN, ascending_nulls_first, parse_run_time
@@ -73,20 +73,27 @@ def start_summary(spark: SparkSession, source: DataFrame, out_dir: str, checkpoi
 
 
 def latest_summary(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    """The newest summary row (optionally of a batch before ``before``)."""
-    path = f"{out_dir}/summaries"
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """The newest complete summary row (optionally of a batch before ``before``).
+
+    Only folder names are listed; a single one-row summary is read, so the
+    cost does not grow with the number of batches already processed.
+    """
+    empty = spark.createDataFrame([(0, None, [])], SUMMARY_SCHEMA)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/summaries")
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
-        return spark.createDataFrame([(0, None, [])], SUMMARY_SCHEMA)
-    all_rows = spark.read.parquet(path)
-    if before is not None:
-        all_rows = all_rows.where(F.col("batch_id") < before)
-    # One summary row per batch: pick the newest.
-    newest = all_rows.withColumn("_r", F.row_number().over(
-        Window.orderBy(F.col("batch_id").desc()))).where("_r = 1").drop("_r", "batch_id")
-    empty = spark.createDataFrame([(0, None, [])], SUMMARY_SCHEMA)
-    return newest.unionByName(empty).orderBy(F.col("n_runs").desc()).limit(1)
+        return empty
+    ids = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        done = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("batch_id=") and fs.exists(done):
+            b = int(name.split("=", 1)[1])
+            if before is None or b < before:
+                ids.append(b)
+    if not ids:
+        return empty
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{out_dir}/summaries/batch_id={max(ids)}")
 
 
 def run_log_stream_summary(spark: SparkSession, data_dir: str,
