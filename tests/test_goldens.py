@@ -172,3 +172,49 @@ def test_current_complaint_rules(spark):
     df = spark.createDataFrame(rows, "patient_id string, chief_complaint_raw string, recorded_at timestamp")
     got = {r[0]: r[1] for r in current_complaints(df).collect()}
     assert got == {"a": "new a", "c": "kept", "e": "z"}
+
+
+def test_label_shift_round_trip(spark):
+    from acuity.models.learners import shift_label, unshift_prediction
+    df = spark.createDataFrame([(k,) for k in [1, 2, 3, 4, 5]], "triage_acuity int")
+    shifted = shift_label(df)
+    assert [r[0] for r in shifted.select("label_index").collect()] == [0.0, 1.0, 2.0, 3.0, 4.0]
+    back = shifted.withColumn("prediction", F.col("label_index")).select(unshift_prediction())
+    assert [r[0] for r in back.collect()] == [1, 2, 3, 4, 5]
+
+
+def test_label_check_accepts_one_class_and_rejects_out_of_range(spark):
+    from acuity.operators.checks import CheckFailed, label_range, require
+    one_class = spark.createDataFrame([(3,), (3,), (3,)], "triage_acuity int")
+    row = require(label_range(one_class), "labels").first()
+    assert (row["min_label"], row["max_label"], row["ok"]) == (3, 3, True)
+    bad = spark.createDataFrame([(0,), (1,), (2,), (None,)], "triage_acuity int")
+    row = label_range(bad).first()
+    assert (row["n_out_of_range"], row["n_null"], row["ok"]) == (1, 1, False)
+    with pytest.raises(CheckFailed):
+        require(label_range(bad), "labels")
+
+
+def test_column_roles():
+    from acuity import config
+    assert len(config.SPECIALIST_COLS) == 13 and len(set(config.SPECIALIST_COLS)) == 13
+    assert len(config.VITAL_COLS) == 12 and len(config.HISTORY_FLAGS) == 24
+    assert config.SEED == 42 and config.N_FOLDS == 5
+
+
+def test_run_history_of_ten_runs(spark):
+    from acuity.operators.runs import run_delta, run_history, run_summary
+    # Made-up timestamps, one day apart; the scores are ten logged cv runs.
+    scores = [0.891, 0.983625, 0.991875, 0.994813, 0.998025, 0.99885, 0.998863,
+              0.99805, 0.99805, 0.99805]
+    rows = [(f"2026-01-{d + 1:02d}T10:00:00", s, 0.0005, [s] * 5, "cv_run", "keep")
+            for d, s in enumerate(scores)]
+    log = spark.createDataFrame(rows, "timestamp string, cv_score double, cv_std double, "
+                                      "fold_scores array<double>, type string, status string")
+    hist = {r["run_num"]: r for r in run_history(log).collect()}
+    assert len(hist) == 10
+    assert [n for n, r in hist.items() if r["is_best"]] == [7]
+    summ = run_summary(log).first()
+    assert (summ["best_score"], summ["latest_score"], summ["n_runs"]) == (0.998863, 0.99805, 10)
+    assert run_delta(log).first()["delta"] == 0.0
+    assert hist[1]["delta"] is None
