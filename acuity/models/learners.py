@@ -168,6 +168,20 @@ class OneVsRestBoostingModel(Model):
                 .drop(*[f"_m{k}" for k in range(len(self.models))]))
 
 
+LEARNERS = ("logistic", "boosting")
+
+
+def make_learner(name: str = "logistic"):
+    """The five-level learner by name: ``logistic`` (class-weighted
+    multinomial logistic regression, the default) or ``boosting`` (one
+    gradient-boosted tree model per level)."""
+    if name == "logistic":
+        return default_learner()
+    if name == "boosting":
+        return OneVsRestBoosting()
+    raise ValueError(f"unknown learner {name!r}; expected one of {LEARNERS}")
+
+
 def general_pipeline(learner=None, max_features: int | None = None) -> Pipeline:
     """Feature state, class weights and the five-level learner as one pipeline.
 

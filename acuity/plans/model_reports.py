@@ -13,7 +13,7 @@ from acuity.config import ID_COL, LABEL_COL, SPECIALIST_COLS, TEXT_COL
 from acuity.models import evaluation as ev
 from acuity.models.cascade import TriageCascade, tier_counts
 from acuity.models.features import TriageFeatures, TriageFeaturesModel
-from acuity.models.learners import general_pipeline, predict_levels, shift_label
+from acuity.models.learners import general_pipeline, make_learner, predict_levels, shift_label
 from acuity.models.specialist import fit_specialist, specialist_levels
 from acuity.operators import checks as ck
 from acuity.operators import lookup as lk
@@ -66,12 +66,13 @@ def feature_tables_build(spark: SparkSession, data_dir: str,
                          allowMissingColumns=True))
 
 
-def general_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def general_model_predict(spark: SparkSession, data_dir: str,
+                          learner: str = "logistic") -> DataFrame:
     """Train the class-weighted five-level model on all training visits and
-    predict every test visit."""
+    predict every test visit. ``learner``: ``logistic`` or ``boosting``."""
     train, test = model_inputs(spark, data_dir)
     ck.require(ck.label_range(train), "training label check")
-    model = general_pipeline().fit(shift_label(cut_lineage(spread(train))))
+    model = general_pipeline(make_learner(learner)).fit(shift_label(cut_lineage(spread(train))))
     return predict_levels(model, test, ID_COL)
 
 
@@ -101,16 +102,17 @@ def cascade_fit(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return spark.createDataFrame(rows, "part string, path string, size double")
 
 
-def cascade_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_predictions(spark: SparkSession, data_dir: str,
+                        learner: str = "logistic") -> DataFrame:
     """``(patient_id, triage_acuity, source)`` for every test visit."""
     train, test = model_inputs(spark, data_dir)
-    model = TriageCascade().fit(train)
+    model = TriageCascade(learner=make_learner(learner)).fit(train)
     preds = model.transform(test)
     return preds.select(ID_COL, F.col("prediction").alias(LABEL_COL), "source")
 
 
 def cascade_submission(spark: SparkSession, data_dir: str,
-                       output_path: str | None = None) -> DataFrame:
+                       output_path: str | None = None, learner: str = "logistic") -> DataFrame:
     """Predict every test visit through the cascade and write the submission.
 
     Fails if a training label is outside 1-5, if any test visit is left
@@ -119,7 +121,7 @@ def cascade_submission(spark: SparkSession, data_dir: str,
     replacing earlier output, and logs the rows per tier.
     """
     t = TriageTables(spark, data_dir)
-    preds = cut_lineage(cascade_predictions(spark, data_dir))
+    preds = cut_lineage(cascade_predictions(spark, data_dir, learner))
     ck.require(ck.all_resolved(preds, LABEL_COL), "every test visit has a level")
     ck.require(ck.label_range(preds, LABEL_COL), "predicted level check")
     submission = preds.select(ID_COL, LABEL_COL)
@@ -148,15 +150,15 @@ def holdout_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return oof.select(ID_COL, "label", "prediction")
 
 
-def oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def oof_predictions(spark: SparkSession, data_dir: str, learner: str = "logistic") -> DataFrame:
     """One held-out prediction per training visit by 5-fold cross-validation."""
     train, _ = model_inputs(spark, data_dir)
-    return ev.out_of_fold(train)
+    return ev.out_of_fold(train, make_pipeline=lambda: general_pipeline(make_learner(learner)))
 
 
-def fold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_accuracy(spark: SparkSession, data_dir: str, learner: str = "logistic") -> DataFrame:
     """Held-out accuracy per fold with the mean and population std."""
-    return ev.fold_accuracy(oof_predictions(spark, data_dir))
+    return ev.fold_accuracy(oof_predictions(spark, data_dir, learner))
 
 
 def _errors_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,9 +205,9 @@ def oof_error_analysis(spark: SparkSession, data_dir: str,
 
 
 def cross_validation_run(spark: SparkSession, data_dir: str,
-                         run_log_path: str | None = None) -> DataFrame:
+                         run_log_path: str | None = None, learner: str = "logistic") -> DataFrame:
     """Score the pipeline by stratified 5-fold CV and append one run-log record."""
-    acc = cut_lineage(fold_accuracy(spark, data_dir))
+    acc = cut_lineage(fold_accuracy(spark, data_dir, learner))
     record = cv_record_now(acc)
     append_run_record(record, run_log_path or f"{work_path(spark, 'run-log')}")
     return record
