@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,16 +233,19 @@ def vocabulary_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_rows, held = data.where(F.col("fold") != 1), data.where(F.col("fold") == 1)
     weights = BalancedWeights().fit(fit_rows)
     full = TriageFeatures(maxFeatures=max(VOCABULARY_SIZES)).fit(fit_rows)
-    rows = []
-    for size in VOCABULARY_SIZES:
+    def score(size: int) -> tuple[int, int, float]:
         feats = full.with_max_features(size)
-        ready = cut_lineage(feats.transform(weights.transform(fit_rows))
-                            .select("features", "label_index", "class_weight"))
+        # The learner persists its own input, so no extra materialisation.
+        ready = (feats.transform(weights.transform(fit_rows))
+                 .select("features", "label_index", "class_weight"))
         model = default_learner().fit(ready)
         pred = model.transform(feats.transform(held))
         acc = pred.agg(F.avg((F.col("prediction") == F.col("label_index")).cast("double"))).first()[0]
-        n_terms = len(json.loads(feats.getOrDefault("vocabulary")))
-        rows.append((size, n_terms, float(acc)))
+        return size, len(json.loads(feats.getOrDefault("vocabulary"))), float(acc)
+
+    # The sizes are independent fits; their jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=len(VOCABULARY_SIZES)) as pool:
+        rows = list(pool.map(score, VOCABULARY_SIZES))
     df = spark.createDataFrame(rows, "max_features int, vocabulary_size int, accuracy double")
     from pyspark.sql import Window
     return df.withColumn("gain", F.col("accuracy") - F.lag("accuracy").over(
