@@ -16,10 +16,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable,
+                             DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,11 +148,41 @@ class OneVsRestBoosting(Estimator, _OvrParams):
             return list(pool.map(fit_one, range(self.getOrDefault("numClasses"))))
 
 
-class OneVsRestBoostingModel(Model):
+class _BoostingWriter(MLWriter):
+    """Saves the per-class models in ``model_<k>`` folders beside the metadata."""
+
+    def __init__(self, instance: "OneVsRestBoostingModel"):
+        super().__init__()
+        self.instance = instance
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession,
+                                         extraMetadata={"numModels": len(self.instance.models)})
+        for k, model in enumerate(self.instance.models):
+            model.write().overwrite().save(f"{path}/model_{k}")
+
+
+class _BoostingReader(MLReader):
+    def load(self, path: str) -> "OneVsRestBoostingModel":
+        meta = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        return OneVsRestBoostingModel([GBTClassificationModel.load(f"{path}/model_{k}")
+                                       for k in range(meta["numModels"])])
+
+
+class OneVsRestBoostingModel(Model, MLReadable, MLWritable):
+    """Per-class boosted models; predicts the class with the largest margin."""
+
     def __init__(self, models=None):
         super().__init__()
         self.models = models or []
 
+    def write(self) -> MLWriter:
+        return _BoostingWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _BoostingReader()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         df = dataset
         for k, m in enumerate(self.models):

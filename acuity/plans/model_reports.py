@@ -89,11 +89,12 @@ def specialist_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return specialist_levels(model, cohort, ID_COL)
 
 
-def cascade_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cascade_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                learner: str = "logistic") -> DataFrame:
     """Fit and save the cascade; returns what was saved, one row per part."""
     out = output_dir or work_path(spark, "cascade")
     train, _ = model_inputs(spark, data_dir)
-    model = TriageCascade().fit(train)
+    model = TriageCascade(learner=make_learner(learner)).fit(train)
     model.save(out)
     feats = next(st for st in model.general.stages if isinstance(st, TriageFeaturesModel))
     vocab = len(json.loads(feats.getOrDefault("vocabulary")))
