@@ -63,18 +63,19 @@ def submission_template(template: DataFrame, test: DataFrame, id_col: str = ID_C
 
 
 def visit_ids(train: DataFrame, test: DataFrame, id_col: str = ID_COL) -> DataFrame:
-    """Ids are present and unique within and across the two visit tables."""
+    """Ids are unique within and across the two visit tables.
+
+    ``repeated_train`` and ``repeated_test`` count ids, not extra rows.
+    """
     both = (train.select(id_col, F.lit(1).alias("_tr"), F.lit(0).alias("_te"))
             .unionByName(test.select(id_col, F.lit(0).alias("_tr"), F.lit(1).alias("_te"))))
-    per_id = (both.where(F.col(id_col).isNotNull()).groupBy(id_col)
-              .agg(F.sum("_tr").alias("tr"), F.sum("_te").alias("te")))
-    stats = per_id.agg(
-        F.coalesce(F.sum(F.greatest(F.col("tr") - 1, F.lit(0))), F.lit(0)).cast("long").alias("train_repeats"),
-        F.coalesce(F.sum(F.greatest(F.col("te") - 1, F.lit(0))), F.lit(0)).cast("long").alias("test_repeats"),
-        F.count_if((F.col("tr") > 0) & (F.col("te") > 0)).cast("long").alias("in_both"))
-    nulls = both.agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
-                     F.count_if(F.col(id_col).isNull()).cast("long").alias("null_ids"))
-    out = with_one_row(nulls, stats)
-    ok = ((F.col("null_ids") == 0) & (F.col("train_repeats") == 0)
-          & (F.col("test_repeats") == 0) & (F.col("in_both") == 0))
-    return out.withColumn("ok", ok)
+    per_id = both.groupBy(id_col).agg(F.sum("_tr").alias("tr"), F.sum("_te").alias("te"))
+    out = per_id.agg(
+        F.coalesce(F.sum("tr"), F.lit(0)).cast("long").alias("train_rows"),
+        F.coalesce(F.sum("te"), F.lit(0)).cast("long").alias("test_rows"),
+        F.count(id_col).cast("long").alias("distinct_ids"),
+        F.count_if(F.col("tr") > 1).cast("long").alias("repeated_train"),
+        F.count_if(F.col("te") > 1).cast("long").alias("repeated_test"),
+        F.count_if((F.col("tr") > 0) & (F.col("te") > 0)).cast("long").alias("shared_ids"))
+    return out.withColumn("ok", (F.col("repeated_train") == 0) & (F.col("repeated_test") == 0)
+                          & (F.col("shared_ids") == 0))

@@ -32,6 +32,13 @@ def latest_record_key(recorded_at: str = RECORDED_AT_COL, text: str = TEXT_COL):
     )
 
 
+def latest_complaints(complaints: DataFrame, id_col: str = ID_COL, text_col: str = TEXT_COL,
+                      recorded_at: str = RECORDED_AT_COL) -> DataFrame:
+    """``(id_col, text_col)`` of each patient's latest record, its text as it is."""
+    best = complaints.groupBy(id_col).agg(F.min(latest_record_key(recorded_at, text_col)).alias("best"))
+    return best.select(id_col, F.col("best.text").alias(text_col))
+
+
 def current_complaints(complaints: DataFrame, id_col: str = ID_COL,
                        text_col: str = TEXT_COL,
                        recorded_at: str = RECORDED_AT_COL) -> DataFrame:
@@ -40,13 +47,7 @@ def current_complaints(complaints: DataFrame, id_col: str = ID_COL,
     Patients whose latest record has NULL or empty text are left out, so a
     left join from the visits yields NULL for "no complaint".
     """
-    best = (complaints
-            .groupBy(id_col)
-            .agg(F.min(latest_record_key(recorded_at, text_col)).alias("best")))
-    text = F.col("best.text")
-    return (best
-            .select(id_col, text.alias(text_col))
-            .where(F.col(text_col).isNotNull() & (F.col(text_col) != "")))
+    return latest_complaints(complaints, id_col, text_col, recorded_at).where(F.col(text_col) != "")
 
 
 def attach_complaint(visits: DataFrame, complaints: DataFrame,

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from acuity.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -30,10 +32,12 @@ def ordered_row_number(df: DataFrame, order_cols: list[Column], name: str = "row
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     mid = F.monotonically_increasing_id()
-    indexed = ranged.withColumns({
+    # Written once: a second pass could draw other range boundaries, and counts
+    # of one pass would not fit the rows of the other.
+    indexed = cut_lineage(ranged.withColumns({
         "_pid": F.shiftright(mid, _LOCAL_BITS),
         "_local": mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1).cast("long")),
-    })
+    }))
     counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -55,8 +55,8 @@ def missing_profile(df: DataFrame) -> DataFrame:
 def top_missing(profile: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` columns with the largest missing share, ranked 1..k."""
     top = profile.orderBy(F.col("share").desc(), F.col("column_name").asc()).limit(k)
-    return top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("share").desc(), F.col("column_name").asc())).cast("int"))
+    rank = F.row_number().over(Window.orderBy(F.col("share").desc(), F.col("column_name").asc()))
+    return top.select(rank.cast("int").alias("rank"), "column_name", "share")
 
 
 def class_examples(df: DataFrame, k: int = 3, label_col: str = LABEL_COL,

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from acuity.operators.ordering import ordered_row_number, previous_value
 from acuity.session import with_one_row
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+TIMESTAMP_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d$"
 CV_RUN = "cv_run"
 
 
 def parse_run_time(col: str = "timestamp"):
     """ISO local time without zone, NULL when it does not parse."""
-    return F.try_to_timestamp(F.col(col), F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+    return F.when(F.col(col).rlike(TIMESTAMP_PATTERN), F.col(col).try_cast("timestamp_ntz"))
 
 
 def fold_count(col: str = "fold_scores"):

@@ -5,29 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acuity.config import ID_COL, VITAL_COLS
+from acuity.config import ID_COL, TEXT_COL, VITAL_COLS
 from acuity.functions.columns import clean_double, present_category
 from acuity.operators import checks as ck
-from acuity.operators.complaints import current_complaints
-from acuity.plans.common import COMPLAINT_CTE, with_split
+from acuity.plans.common import with_split
 from acuity.session import work_path
 from acuity.sources.tables import TriageTables
 
 # Physiologically plausible range of each vital sign (inclusive); values
 # outside are counted as implausible by the audit.
 VITAL_PLAUSIBLE_RANGES = {
-    "systolic_bp": (50.0, 250.0),
-    "diastolic_bp": (20.0, 150.0),
-    "mean_arterial_pressure": (30.0, 200.0),
-    "pulse_pressure": (5.0, 150.0),
-    "respiratory_rate": (4.0, 60.0),
-    "temperature_c": (30.0, 43.0),
-    "shock_index": (0.2, 3.0),
+    "systolic_bp": (40.0, 300.0),
+    "diastolic_bp": (20.0, 200.0),
+    "mean_arterial_pressure": (20.0, 250.0),
+    "pulse_pressure": (0.0, 200.0),
+    "respiratory_rate": (4.0, 80.0),
+    "temperature_c": (25.0, 45.0),
+    "shock_index": (0.1, 5.0),
     "heart_rate": (20.0, 250.0),
     "spo2": (50.0, 100.0),
-    "weight_kg": (1.0, 350.0),
+    "weight_kg": (0.3, 400.0),
     "height_cm": (30.0, 250.0),
-    "bmi": (8.0, 80.0),
+    "bmi": (8.0, 100.0),
 }
 
 
@@ -70,22 +69,22 @@ SELECT *, columns_ok AND missing_ids = 0 AND extra_ids = 0 AND repeated_ids = 0
 def visit_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit ids unique within and across the two visit tables; raises if not.
 
-    Columns: n_rows, null_ids, train_repeats, test_repeats, in_both, ok.
+    Columns: train_rows, test_rows, distinct_ids, repeated_train,
+    repeated_test, shared_ids, ok.
     """
     t = TriageTables(spark, data_dir)
     return ck.require(ck.visit_ids(t.train, t.test), "visit id check")
 
 
 VISIT_ID_CHECK_SQL = """
-WITH b AS (SELECT patient_id, 1 AS tr, 0 AS te FROM visits_train
-           UNION ALL SELECT patient_id, 0, 1 FROM visits_test),
-p AS (SELECT patient_id, sum(tr) AS tr, sum(te) AS te FROM b WHERE patient_id IS NOT NULL GROUP BY 1),
-s AS (SELECT (SELECT count(*) FROM b) AS n_rows,
-             (SELECT count(*) FILTER (WHERE patient_id IS NULL) FROM b) AS null_ids,
-             (SELECT coalesce(sum(greatest(tr - 1, 0)), 0) FROM p) AS train_repeats,
-             (SELECT coalesce(sum(greatest(te - 1, 0)), 0) FROM p) AS test_repeats,
-             (SELECT count(*) FILTER (WHERE tr > 0 AND te > 0) FROM p) AS in_both)
-SELECT *, null_ids = 0 AND train_repeats = 0 AND test_repeats = 0 AND in_both = 0 AS ok FROM s
+WITH p AS (SELECT patient_id, sum(tr) AS tr, sum(te) AS te FROM (
+             SELECT patient_id, 1 AS tr, 0 AS te FROM visits_train
+             UNION ALL SELECT patient_id, 0, 1 FROM visits_test) GROUP BY patient_id),
+s AS (SELECT (SELECT count(*) FROM visits_train) AS train_rows,
+             (SELECT count(*) FROM visits_test) AS test_rows, count(patient_id) AS distinct_ids,
+             count(*) FILTER (WHERE tr > 1) AS repeated_train, count(*) FILTER (WHERE te > 1) AS repeated_test,
+             count(*) FILTER (WHERE tr > 0 AND te > 0) AS shared_ids FROM p)
+SELECT *, repeated_train = 0 AND repeated_test = 0 AND shared_ids = 0 AS ok FROM s
 """
 
 
@@ -116,12 +115,12 @@ def visit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits lacking a complaint, a history record or a heart rate, per split.
 
     Columns: split, n_visits, no_complaint, no_history, no_heart_rate. A visit
-    lacks a complaint when its latest record has NULL or empty text or it has
-    none; it lacks a heart rate when the value is NULL or NaN.
+    lacks a complaint when none of its records has a text; it lacks a heart rate when the value is NULL or NaN.
     """
     t = TriageTables(spark, data_dir)
     both = with_split(t.train.select(ID_COL, "heart_rate"), t.test.select(ID_COL, "heart_rate"))
-    has_text = current_complaints(t.complaints).select(ID_COL, F.lit(True).alias("_text"))
+    has_text = (t.complaints.where(F.col(TEXT_COL) != "").select(ID_COL).distinct()
+                .withColumn("_text", F.lit(True)))
     has_hist = t.history.select(ID_COL).distinct().withColumn("_hist", F.lit(True))
     joined = both.join(has_text, ID_COL, "left").join(has_hist, ID_COL, "left")
     return joined.groupBy("split").agg(
@@ -131,11 +130,12 @@ def visit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("heart_rate").isNull() | F.isnan("heart_rate")).cast("long").alias("no_heart_rate"))
 
 
-VISIT_COVERAGE_SQL = COMPLAINT_CTE + """,
-v AS (SELECT patient_id, 'train' AS split, heart_rate FROM visits_train
+VISIT_COVERAGE_SQL = """
+WITH v AS (SELECT patient_id, 'train' AS split, heart_rate FROM visits_train
       UNION ALL SELECT patient_id, 'test', heart_rate FROM visits_test)
 SELECT split, count(*) AS n_visits,
-       count(*) FILTER (WHERE patient_id NOT IN (SELECT patient_id FROM complaint)) AS no_complaint,
+       count(*) FILTER (WHERE patient_id NOT IN (
+           SELECT patient_id FROM chief_complaints WHERE chief_complaint_raw <> '')) AS no_complaint,
        count(*) FILTER (WHERE patient_id NOT IN (SELECT patient_id FROM patient_history)) AS no_history,
        count(*) FILTER (WHERE heart_rate IS NULL OR isnan(heart_rate)) AS no_heart_rate
 FROM v GROUP BY split
@@ -145,8 +145,8 @@ FROM v GROUP BY split
 def vital_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, NaN and implausible values of each vital, per split.
 
-    Columns: split, column_name, n_rows, n_null, n_nan, n_implausible, lo, hi.
-    Implausible means present and outside the plausible range ``[lo, hi]``.
+    Columns: split, column_name, lo, hi, n_rows, n_null, n_nan, n_out_of_range.
+    The last counts values that are present and outside ``[lo, hi]``.
     """
     t = TriageTables(spark, data_dir)
     both = with_split(t.train.select(*VITAL_COLS), t.test.select(*VITAL_COLS))
@@ -161,26 +161,32 @@ def vital_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(v.isNull()).cast("long").alias("n_null"),
         F.count_if(F.isnan(v)).cast("long").alias("n_nan"),
         F.count_if(v.isNotNull() & ~F.isnan(v) & ((v < F.col("lo")) | (v > F.col("hi"))))
-        .cast("long").alias("n_implausible"),
-    ).select("split", "column_name", "n_rows", "n_null", "n_nan", "n_implausible", "lo", "hi")
+        .cast("long").alias("n_out_of_range"),
+    )
 
 
 VITAL_RANGE_AUDIT_SQL = "WITH v AS (SELECT *, 'train' AS split FROM visits_train UNION ALL BY NAME " \
     "SELECT *, 'test' AS split FROM visits_test)\n" + "\nUNION ALL\n".join(
-        f"SELECT split, '{c}' AS column_name, count(*) AS n_rows, "
+        f"SELECT split, '{c}' AS column_name, CAST({lo} AS DOUBLE) AS lo, CAST({hi} AS DOUBLE) AS hi, "
+        f"count(*) AS n_rows, "
         f"count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
         f"count(*) FILTER (WHERE isnan({c})) AS n_nan, "
-        f"count(*) FILTER (WHERE NOT isnan({c}) AND ({c} < {lo} OR {c} > {hi})) AS n_implausible, "
-        f"CAST({lo} AS DOUBLE) AS lo, CAST({hi} AS DOUBLE) AS hi FROM v GROUP BY split"
+        f"count(*) FILTER (WHERE NOT isnan({c}) AND ({c} < {lo} OR {c} > {hi})) AS n_out_of_range FROM v GROUP BY split"
         for c, (lo, hi) in VITAL_PLAUSIBLE_RANGES.items())
 
 
-def curated_visits(train: DataFrame, test: DataFrame, age_unknown: int = 999) -> DataFrame:
+CURATED_COLUMNS = [
+    ID_COL, "split", "site_id", "triage_nurse_id", "arrival_time", "arrival_hour", "arrival_day",
+    "arrival_mode", "sex", "insurance_type", "language", "mental_status", "age", *VITAL_COLS,
+    "news2_score", "gcs_total", "pain_score", "num_comorbidities", "num_prior_ed_visits_12m",
+    "num_prior_admissions_12m", "num_active_medications", "triage_acuity", "ed_los_hours", "disposition"]
+
+
+def curated_visits(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both visit tables stacked with ``split``, missing values normalised.
 
-    Category tokens ``NA``, ``None`` and the empty string become NULL, double
-    NaN becomes NULL and the unknown-age sentinel becomes NULL. Other values
-    are kept as they are, so category spellings survive for encoding.
+    Category tokens ``NA``, ``None`` and the empty string become NULL and so
+    does NaN. Other values, implausible ones included, are kept as they are.
     """
     both = with_split(train, test)
     out = {}
@@ -192,7 +198,6 @@ def curated_visits(train: DataFrame, test: DataFrame, age_unknown: int = 999) ->
             out[name] = present_category(name)
         elif kind in ("double", "float"):
             out[name] = clean_double(name)
-    out["age"] = F.when(F.col("age") == age_unknown, F.lit(None).cast("int")).otherwise(F.col("age"))
     return both.withColumns(out)
 
 
@@ -208,27 +213,16 @@ def visits_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ck.require(ck.label_range(t.train), "label range check")
     out = output_dir or work_path(spark, "curated-visits")
     curated_visits(t.train, t.test).write.mode("overwrite").partitionBy("split").parquet(out)
-    return spark.read.parquet(out)
-
-
-VISITS_INGEST_SQL = """
-WITH v AS (SELECT *, 'train' AS split FROM visits_train UNION ALL BY NAME
-           SELECT *, 'test' AS split FROM visits_test)
-SELECT patient_id, """ + ", ".join(
-    f"CASE WHEN {c} IN ('', 'NA', 'None') THEN NULL ELSE {c} END AS {c}"
-    for c in ["site_id", "triage_nurse_id"]) + """, arrival_time, arrival_hour,
-       """ + ", ".join(
-    f"CASE WHEN {c} IN ('', 'NA', 'None') THEN NULL ELSE {c} END AS {c}"
-    for c in ["arrival_day", "arrival_mode"]) + """,
-       CASE WHEN age = 999 THEN NULL ELSE age END AS age,
-       """ + ", ".join(
-    f"CASE WHEN {c} IN ('', 'NA', 'None') THEN NULL ELSE {c} END AS {c}"
-    for c in ["sex", "insurance_type", "language", "mental_status"]) + ",\n       " + ", ".join(
-    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in VITAL_COLS) + """,
-       news2_score, gcs_total, pain_score, num_comorbidities, num_prior_ed_visits_12m,
-       num_prior_admissions_12m, num_active_medications, triage_acuity,
-       CASE WHEN isnan(ed_los_hours) THEN NULL ELSE ed_los_hours END AS ed_los_hours,
-       CASE WHEN disposition IN ('', 'NA', 'None') THEN NULL ELSE disposition END AS disposition,
-       split
-FROM v
+    written = spark.read.parquet(out)
+    return written.select(*CURATED_COLUMNS, *[c for c in written.columns if c not in CURATED_COLUMNS])
+
+
+_TEXTS = ["site_id", "triage_nurse_id", "arrival_day", "arrival_mode", "sex", "insurance_type", "language",
+          "mental_status", "disposition"]
+VISITS_INGEST_SQL = "SELECT " + ",\n       ".join(
+    f"CASE WHEN {c} IN ('', 'NA', 'None') THEN NULL ELSE {c} END AS {c}" if c in _TEXTS
+    else f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in [*VITAL_COLS, "ed_los_hours"]
+    else c for c in CURATED_COLUMNS) + """
+FROM (SELECT *, 'train' AS split FROM visits_train UNION ALL BY NAME
+      SELECT *, 'test' AS split FROM visits_test)
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acuity.config import ID_COL, LABEL_COL, TEXT_COL
 from acuity.operators import lookup as lk
-from acuity.operators.complaints import complaint_variants, current_complaints
+from acuity.operators.complaints import complaint_variants, latest_complaints
 from acuity.plans.common import COMPLAINT_CTE, test_with_text, train_with_text
 from acuity.sources.tables import TriageTables
 
@@ -76,21 +76,18 @@ FROM test t JOIN card c USING (chief_complaint_raw) WHERE c.n_labels = 1
 
 
 def tier_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test visit routed to exactly one tier, with the lookup answer.
+    """Every test visit routed to exactly one tier.
 
-    Columns: patient_id, chief_complaint_raw, source, prediction (the lookup
-    label for tier 1, NULL otherwise).
+    Columns: patient_id, chief_complaint_raw, source.
     """
     routing = lk.routing_table(train_with_text(spark, data_dir))
     routed = lk.route(test_with_text(spark, data_dir), routing)
-    return routed.select(ID_COL, TEXT_COL, "source",
-                         F.col("lookup_label").cast("int").alias("prediction"))
+    return routed.select(ID_COL, TEXT_COL, "source")
 
 
 TIER_ASSIGNMENT_SQL = COMPLAINT_CTE + """
 SELECT t.patient_id, t.chief_complaint_raw,
-       CASE WHEN c.n_labels = 1 THEN 'tier1' WHEN c.n_labels > 1 THEN 'tier2' ELSE 'tier3' END AS source,
-       CAST(CASE WHEN c.n_labels = 1 THEN c.label END AS INTEGER) AS prediction
+       CASE WHEN c.n_labels = 1 THEN 'tier1' WHEN c.n_labels > 1 THEN 'tier2' ELSE 'tier3' END AS source
 FROM test t LEFT JOIN card c USING (chief_complaint_raw)
 """
 
@@ -117,15 +114,18 @@ def unresolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test visits that neither lookup nor specialist can claim.
 
     These go to the general model: visits without a complaint and visits
-    whose complaint never occurs among training visits.
+    whose complaint never occurs among training visits. ``reason`` says which.
     """
     routing = lk.routing_table(train_with_text(spark, data_dir))
     return (lk.unresolved_rows(test_with_text(spark, data_dir), routing)
-            .select(ID_COL, TEXT_COL))
+            .select(ID_COL, TEXT_COL, F.when(F.col(TEXT_COL).isNull(), "no_text")
+                    .otherwise("unseen_text").alias("reason")))
 
 
 UNRESOLVED_ROWS_SQL = COMPLAINT_CTE + """
-SELECT patient_id, chief_complaint_raw FROM test
+SELECT patient_id, chief_complaint_raw,
+       CASE WHEN chief_complaint_raw IS NULL THEN 'no_text' ELSE 'unseen_text' END AS reason
+FROM test
 WHERE chief_complaint_raw IS NULL
    OR chief_complaint_raw NOT IN (SELECT chief_complaint_raw FROM card)
 """
@@ -182,21 +182,23 @@ def complaint_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_complaint_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test visits with their current complaint text.
+    """Training and test visits with the text of their latest complaint record.
 
-    Columns: patient_id, split, chief_complaint_raw (NULL when none).
+    Columns: patient_id, split, chief_complaint_raw. The text is raw: it may be
+    empty, and it is NULL when the visit has no record.
     """
     t = TriageTables(spark, data_dir)
-    cur = current_complaints(t.complaints)
+    cur = latest_complaints(t.complaints)
     visits = (t.train.select(ID_COL).withColumn("split", F.lit("train"))
               .unionByName(t.test.select(ID_COL).withColumn("split", F.lit("test"))))
     return visits.join(cur, ID_COL, "left")
 
 
 VISIT_COMPLAINT_JOIN_SQL = COMPLAINT_CTE + """
-SELECT patient_id, 'train' AS split, chief_complaint_raw FROM train
-UNION ALL
-SELECT patient_id, 'test', chief_complaint_raw FROM test
+SELECT v.patient_id, v.split, r.chief_complaint_raw
+FROM (SELECT patient_id, 'train' AS split FROM visits_train
+      UNION ALL SELECT patient_id, 'test' FROM visits_test) v
+LEFT JOIN (SELECT * FROM ranked_complaints WHERE rn = 1) r USING (patient_id)
 """
 
 

@@ -225,7 +225,7 @@ def vocabulary_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     Feature state is fitted once on folds 2-5 with the largest vocabulary;
     each smaller vocabulary is its top terms by total count, which is what a
     separate fit with that cap would learn. Only the learner is refitted per
-    size. Columns: max_features, vocabulary_size, accuracy, gain (change
+    size. Columns: max_terms, n_terms, accuracy, gain (change
     from the next smaller size).
     """
     from acuity.models.learners import BalancedWeights, default_learner
@@ -247,10 +247,10 @@ def vocabulary_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     # The sizes are independent fits; their jobs share the cluster.
     with ThreadPoolExecutor(max_workers=len(VOCABULARY_SIZES)) as pool:
         rows = list(pool.map(score, VOCABULARY_SIZES))
-    df = spark.createDataFrame(rows, "max_features int, vocabulary_size int, accuracy double")
+    df = spark.createDataFrame(rows, "max_terms int, n_terms int, accuracy double")
     from pyspark.sql import Window
     return df.withColumn("gain", F.col("accuracy") - F.lag("accuracy").over(
-        Window.orderBy("max_features")))
+        Window.orderBy("max_terms")))
 
 
 def early_stopping_rounds(spark: SparkSession, data_dir: str, rounds: int = 100,
