@@ -59,30 +59,28 @@ class PieceCoder:
         n, scores, limit = len(symbols), self.scores, self.limit
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         key = crc32(word.encode("utf-8", "surrogatepass"), self.seed + variant)
-        agenda = []
-
-        def offer(i: int, j: int) -> None:
-            if symbols[i] and symbols[j]:
-                merged = symbols[i] + symbols[j]
-                if merged in scores:
-                    heapq.heappush(agenda, (scores[merged], i, j, merged))
-
-        for i in range(n - 1):
-            offer(i, i + 1)
+        pairs = [a + b if a and b else "" for a, b in zip(symbols, symbols[1:])]
+        agenda = [(scores[m], i, i + 1, m) for i, m in enumerate(pairs) if m in scores]
+        heapq.heapify(agenda)
         while agenda:
             _, i, j, merged = heapq.heappop(agenda)
-            if after[i] != j or symbols[i] + symbols[j] != merged or not symbols[i]:
+            if after[i] != j or not symbols[i] or symbols[i] + symbols[j] != merged:
                 continue
             if limit and (key ^ (i * 0x9E3779B1 + j * 0x85EBCA77 + len(merged) * 0xC2B2AE3D)) \
                     * 0x9E3779B97F4A7C15 % 2**64 >> 32 < limit:
                 continue
             symbols[i], symbols[j] = merged, ""
-            after[i] = after[j]
-            if after[j] < n:
-                before[after[j]] = i
-                offer(i, after[j])
-            if before[i] >= 0:
-                offer(before[i], i)
+            after[i] = k = after[j]
+            if k < n:
+                before[k] = i
+                longer = merged + symbols[k]
+                if symbols[k] and longer in scores:
+                    heapq.heappush(agenda, (scores[longer], i, k, longer))
+            k = before[i]
+            if k >= 0:
+                longer = symbols[k] + merged
+                if symbols[k] and longer in scores:
+                    heapq.heappush(agenda, (scores[longer], k, i, longer))
         out, at = [], 0
         while at < n:
             piece = symbols[at]
