@@ -12,11 +12,12 @@ from acuity.operators import profile as pf
 from acuity.operators import tfidf
 from acuity.models.learners import class_weight_table
 
+# Patients made up for the tests.
 FIXTURE = [
-    ("P1", 1, 120, 90, 60, 22, 95, 38.5, 7, 15, 8, 0.3),
-    ("P2", 2, 80, 120, 80, 16, 98, 37.0, 1, 15, 2, 0.5),
-    ("P3", 3, 90, 110, 70, 18, 97, 37.2, 3, 14, 5, 0.5),
-    ("P4", 4, 70, 130, 85, 14, 99, 36.8, 0, 15, 1, 0.2),
+    ("P1", 2, 104, 96, 58, 24, 91, 38.9, 6, 13, 7, 0.25),
+    ("P2", 3, 88, 124, 78, 18, 96, 37.4, 2, 15, 4, 0.4),
+    ("P3", 3, 76, 138, 84, 15, 98, 36.6, 1, 15, 3, 0.4),
+    ("P4", 5, 66, 116, 72, 12, 99, 36.9, 0, 15, 0, 0.1),
 ]
 FIXTURE_SCHEMA = ("patient_id string, triage_acuity int, heart_rate int, systolic_bp int, "
                   "diastolic_bp int, respiratory_rate int, spo2 int, temperature_c double, "
@@ -27,8 +28,8 @@ def test_medians_of_fixture(spark):
     df = spark.createDataFrame(FIXTURE, FIXTURE_SCHEMA)
     cols = ["heart_rate", "systolic_bp", "diastolic_bp", "respiratory_rate", "spo2", "temperature_c"]
     got = fx.medians_dict(fx.fit_medians(df, cols))
-    assert got == pytest.approx({"heart_rate": 85, "systolic_bp": 115, "diastolic_bp": 75,
-                                 "respiratory_rate": 17, "spo2": 97.5, "temperature_c": 37.1})
+    assert got == pytest.approx({"heart_rate": 82, "systolic_bp": 120, "diastolic_bp": 75,
+                                 "respiratory_rate": 16.5, "spo2": 97, "temperature_c": 37.15})
 
 
 def test_median_is_exact_mean_of_middle_pair_and_ignores_nan(spark):
@@ -47,8 +48,8 @@ def test_all_missing_column_has_null_median_and_stays_missing(spark):
 def test_interactions_of_first_fixture_row(spark):
     df = spark.createDataFrame(FIXTURE[:1], FIXTURE_SCHEMA)
     row = fx.interactions(df).first().asDict()
-    assert row["resp_x_spo2"] == 2090 and row["hr_x_sbp"] == 10800
-    assert row["gcs_x_news2"] == 105 and row["pain_x_news2"] == 56
+    assert row["resp_x_spo2"] == 2184 and row["hr_x_sbp"] == 9984
+    assert row["gcs_x_news2"] == 78 and row["pain_x_news2"] == 42
     assert "ed_visits_x_comorbid" not in row
 
 
@@ -204,9 +205,8 @@ def test_column_roles():
 
 def test_run_history_of_ten_runs(spark):
     from acuity.operators.runs import run_delta, run_history, run_summary
-    # Made-up timestamps, one day apart; the scores are ten logged cv runs.
-    scores = [0.891, 0.983625, 0.991875, 0.994813, 0.998025, 0.99885, 0.998863,
-              0.99805, 0.99805, 0.99805]
+    # Made-up runs, one day apart.
+    scores = [0.61, 0.64, 0.66, 0.655, 0.67, 0.68, 0.7, 0.69, 0.69, 0.69]
     rows = [(f"2026-01-{d + 1:02d}T10:00:00", s, 0.0005, [s] * 5, "cv_run", "keep")
             for d, s in enumerate(scores)]
     log = spark.createDataFrame(rows, "timestamp string, cv_score double, cv_std double, "
@@ -215,6 +215,6 @@ def test_run_history_of_ten_runs(spark):
     assert len(hist) == 10
     assert [n for n, r in hist.items() if r["is_best"]] == [7]
     summ = run_summary(log).first()
-    assert (summ["best_score"], summ["latest_score"], summ["n_runs"]) == (0.998863, 0.99805, 10)
+    assert (summ["best_score"], summ["latest_score"], summ["n_runs"]) == (0.7, 0.69, 10)
     assert run_delta(log).first()["delta"] == 0.0
     assert hist[1]["delta"] is None
