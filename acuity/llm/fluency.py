@@ -1,22 +1,21 @@
 """Stupid-backoff language-model scores of documents, as joins and sums.
 
-The model is a table of counts of all words and word pairs of the corpus. A word
+The model is the counts of all words and word pairs of the corpus. A word
 scores count(pair) / count(first word) if its pair occurs at least twice, else
-0.4 times its own share of all words. The logarithm of a document's score is
-a sum over its distinct words and pairs, so documents are scored by joining
-their words and pairs to a table of values:
-
-* a word adds log(0.4 * share), as if its pair were unseen,
-* a seen pair takes that back and adds log(count(pair) / count(first)).
-
-Counting and scoring go through the table in hash partitions, one after the
-other, so that only a part of all pairs is shuffled at a time.
+0.4 times its own share of all words. A document's score is the sum of the
+logarithms.
+
+1. Texts are hashed into chunks of a few megabytes, each a row.
+2. Every chunk sends its distinct words and pairs, counted, to hash partitions
+   of the count table. However frequent a word is, a chunk sends it once.
+3. Every partition adds up its counts and answers each chunk that sent it
+   something. What occurs once in the corpus needs no answer.
+4. Chunks are joined with their answers, and scores are summed per document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,86 +25,124 @@ from pyspark.sql import functions as F
 from acuity.llm.hashing import mix, text_bytes, word_hashes
 from acuity.llm.near_dedup import chunks
 from acuity.llm.storage import saved
-from acuity.llm.words import text_keys
 from acuity.sources.tables import read_table
 
 BACKOFF = 0.4
-SEEN = 2
-PARTS = 4
+PARTITION_GRAMS = 2_000_000  # words and pairs that one hash partition receives, on average
+
+
+def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in chunks(batch["text"]):
+            words, bounds = word_hashes(*text_bytes(batch["text"].slice(start, end - start)))
+            ids = batch["doc_id"].slice(start, end - start)
+            one = pa.array([0, end - start], pa.int32())
+            yield pa.record_batch({
+                "doc_ids": pa.ListArray.from_arrays(one, pa.concat_arrays([ids])),
+                "sizes": pa.ListArray.from_arrays(one, pa.array(np.diff(bounds).astype(np.int64))),
+                "n_words": pa.array([len(words)], pa.int64()),
+                "words": pa.array([words.tobytes()], pa.binary())})
+
+
+def _pairs(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all pairs of neighbours in a text, and where their second words stand."""
+    opens = np.zeros(len(words) + 1, dtype=bool)
+    opens[np.cumsum(sizes) - sizes] = True
+    second = np.flatnonzero(~opens[:len(words)])
+    return mix(words[second - 1] ^ mix(words[second])), second
 
 
-def _grams(part: int, parts: int):
-    """The distinct words (second = 0) and pairs of each text, with their counts."""
+def _numbers(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a binary column, end to end, and where each row starts."""
+    if isinstance(column, pa.ChunkedArray):
+        column = pa.concat_arrays([c.cast(pa.large_binary()) for c in column.chunks]) \
+            if column.num_chunks else pa.array([], pa.large_binary())
+    raw, offsets = text_bytes(column)
+    return raw.view(kind), offsets // np.dtype(kind).itemsize
+
+
+def _send_counts(partitions: int):
+    """Chunks -> their distinct words and pairs with counts, a row per hash partition."""
+    edges = np.array([k * 2**64 // partitions for k in range(1, partitions)], dtype=np.uint64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in chunks(batch["text"]):
-                words, bounds = word_hashes(*text_bytes(batch["text"].slice(start, end - start)))
-                owner = np.repeat(np.arange(end - start), np.diff(bounds))
-                pair = np.flatnonzero(owner[1:] == owner[:-1])
-                first = np.concatenate((words, words[pair]))
-                second = np.concatenate((np.zeros_like(words), words[pair + 1]))
-                owner = np.concatenate((owner, owner[pair]))
-                gram = mix(first ^ mix(second))
-                mine = gram % np.uint64(parts) == part
-                first, second, owner, gram = first[mine], second[mine], owner[mine], gram[mine]
-                _, at, n = np.unique(gram + mix(owner.astype(np.uint64)), return_index=True,
-                                     return_counts=True)
-                at_text = pa.array(owner[at] + start)
+            for k in range(len(batch)):
+                words, _ = _numbers(batch["words"].slice(k, 1), np.uint64)
+                pairs, _ = _pairs(words, np.array(batch["sizes"][k].as_py(), dtype=np.int64))
+                grams, n = np.unique(np.concatenate((words, pairs)), return_counts=True)
+                cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
+                some = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.record_batch({
-                    "doc_id": batch["doc_id"].take(at_text), "check": batch["check"].take(at_text),
-                    "first": pa.array(first[at].view(np.int64)),
-                    "second": pa.array(second[at].view(np.int64)), "n": pa.array(n)})
+                    "part": pa.array([p for p, _, _ in some], pa.int64()),
+                    "chunk": pa.array([batch["chunk"][k].as_py()] * len(some), pa.int64()),
+                    "grams": pa.array([grams[a:b].tobytes() for _, a, b in some], pa.binary()),
+                    "counts": pa.array([n[a:b].tobytes() for _, a, b in some], pa.binary())})
     return run
 
 
-def _part_of(texts: DataFrame, part: int, parts: int) -> DataFrame:
-    return texts.mapInArrow(_grams(part, parts), "doc_id long, check long, first long, second long, n long")
-
-
-def gram_values(texts: DataFrame, parts: int = PARTS) -> DataFrame:
-    """What every word and every seen pair of the corpus adds to a log score."""
-    gram = ["first", "second"]
-    counts = reduce(DataFrame.unionByName, [
-        saved(_part_of(texts, part, parts).groupBy(*gram).agg(F.sum("n").alias("n"))
-              .where((F.col("second") == 0) | (F.col("n") >= SEEN)), "gram-counts")
-        for part in range(parts)])
-    words = counts.where("second = 0").select(F.col("first").alias("word"), F.col("n").alias("count"))
-    total = words.agg(F.sum("count")).first()[0] or 1
-    alone = F.log(F.lit(BACKOFF) * F.col("count") / total)
-    pairs = (counts.where("second != 0")
-             .join(words.withColumnsRenamed({"word": "first", "count": "before"}), "first")
-             .join(words.withColumnRenamed("word", "second"), "second")
-             .select(*gram, (F.log(F.col("n") / F.col("before")) - alone).alias("value")))
-    single = words.select(F.col("word").alias("first"), F.lit(0).cast("long").alias("second"),
-                          alone.alias("value"))
-    return saved(single.unionByName(pairs), "gram-values")
+def _add_up(sent: pa.Table) -> pa.Table:
+    """One hash partition: corpus counts above 1, for every chunk that asked."""
+    grams, starts = _numbers(sent["grams"], np.uint64)
+    n, _ = _numbers(sent["counts"], np.int64)
+    _, place = np.unique(grams, return_inverse=True)
+    total = np.bincount(place, weights=n).astype(np.int64)[place]
+    rows = [(a + np.flatnonzero(total[a:b] > 1)) for a, b in zip(starts, starts[1:])]
+    return pa.table({"chunk": sent["chunk"],
+                     "grams": pa.array([grams[r].tobytes() for r in rows], pa.binary()),
+                     "counts": pa.array([total[r].tobytes() for r in rows], pa.binary())})
+
+
+def _score_chunk(total: int):
+    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        words, _ = _numbers(chunk["words"], np.uint64)
+        ids, sizes = chunk["doc_ids"].combine_chunks().flatten(), chunk["sizes"].combine_chunks().flatten()
+        sizes = sizes.to_numpy()
+        known, _ = _numbers(answers["grams"], np.uint64)
+        counts, _ = _numbers(answers["counts"], np.int64)
+        order = np.argsort(known)
+        known, counts = known[order], counts[order]
+
+        def count(grams: np.ndarray) -> np.ndarray:
+            if not len(known):
+                return np.ones(len(grams))
+            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+            return np.where(known[at] == grams, counts[at], 1)
+
+        single = count(words)
+        share = BACKOFF * single / total
+        pairs, second = _pairs(words, sizes)
+        both = count(pairs)
+        seen = both > 1
+        share[second[seen]] = both[seen] / single[second[seen] - 1]
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        score = np.bincount(owner, weights=np.log(share), minlength=len(sizes))
+        return pa.table({"doc_id": ids, "n_words": pa.array(sizes), "log_score": pa.array(score)})
+    return run
 
 
-def score_fluency(docs: DataFrame, parts: int = PARTS) -> DataFrame:
-    """doc_id, check, n_words, log_score and mean_log_score of every text.
+def score_fluency(docs: DataFrame, partition_grams: int = PARTITION_GRAMS) -> DataFrame:
+    """doc_id, n_words, log_score and mean_log_score of every row of ``docs``.
 
-    Words are blank-separated, A-Z lower-cased. A text without words has a log
-    score of 0 and no mean. Repeated rows count in the model and get one row
-    here each, all with the same score.
+    Words are blank-separated, A-Z lower-cased. A text without words, or NULL,
+    has a log score of 0 and no mean. Repeated rows all count in the model and
+    each gets its row. ``docs`` needs the columns doc_id (an integer, or NULL)
+    and text; others are ignored.
     """
-    texts = docs.select(*text_keys(), "text")
-    values = gram_values(texts, parts)
-    doc = ["doc_id", "check"]
-    sums = reduce(DataFrame.unionByName, [
-        saved(_part_of(texts, part, parts).join(values, ["first", "second"]).groupBy(*doc)
-              .agg(F.sum(F.col("n") * F.col("value")).alias("s"),
-                   F.sum(F.when(F.col("second") == 0, F.col("n"))).alias("n")), "gram-sums")
-        for part in range(parts)])
-    # Equal rows were summed together; the mean is that of each.
-    rows = texts.select(*doc)
-    copies = rows.groupBy(*doc).agg(F.count(F.lit(1)).alias("_copies"))
-    scored = sums.groupBy(*doc).agg(F.sum("s").alias("s"), F.sum("n").alias("n")).join(copies, doc)
-    return (rows.join(scored, doc, "left")
-            .select(*doc, F.coalesce(F.col("n") / F.col("_copies"), F.lit(0)).cast("long").alias("n_words"),
-                    F.coalesce(F.col("s") / F.col("_copies"), F.lit(0.0)).alias("log_score"),
-                    (F.col("s") / F.col("n")).alias("mean_log_score")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    hashed = saved(
+        texts.mapInArrow(_hash_texts, "doc_ids array<long>, sizes array<long>, n_words long, words binary")
+        .withColumn("chunk", F.monotonically_increasing_id()), "word-hashes")
+    total = hashed.agg(F.sum("n_words")).first()[0] or 0
+    partitions = 1 + 2 * total // partition_grams
+    answers = (hashed.select("chunk", "sizes", "words")
+               .mapInArrow(_send_counts(partitions), "part long, chunk long, grams binary, counts binary")
+               .groupBy("part").applyInArrow(_add_up, "chunk long, grams binary, counts binary"))
+    scored = (hashed.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+              .applyInArrow(_score_chunk(total), "doc_id long, n_words long, log_score double"))
+    return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 
 def fluency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document under counts of the whole corpus."""
-    return score_fluency(read_table(spark, data_dir, "documents")).drop("check")
+    return score_fluency(read_table(spark, data_dir, "documents"))

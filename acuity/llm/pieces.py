@@ -5,40 +5,51 @@ BPE model defines it. With dropout, a candidate merge is skipped if a hash of
 the seed, the word and the candidate's place falls below the rate. So a text
 is cut in ways that differ by seed and by occurrence and can be repeated
 exactly. Pieces always spell the text, whatever was skipped.
+
+Words not met before are cut many at a time. Each has a row in a grid, and that
+row is its agenda: the rank of the merge that could happen at each place.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import groupby
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acuity.llm.hashing import STEP, mix
+from acuity.llm.near_dedup import chunks
 from acuity.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 VARIANTS = 4  # ways to cut a word under one seed
 CACHED_WORDS = 300_000
+STRETCH = 1 << 20  # characters of a text that are looked up together
+GRID_CELLS = 1 << 20
+NEVER = np.iinfo(np.int32).max
 # Spaces open a word. Very long words are cut every 4,096 characters.
 _WORD = re.compile(r" *[^ ]{1,4096}| +")
 
 
 class PieceCoder:
-    """Encodes and decodes texts with one model, seed and dropout rate."""
+    """Encodes and decodes texts with one model, seed and dropout rate.
+
+    Inside, a symbol is a piece's id plus 1, or 0 for a character without a piece.
+    """
 
     def __init__(self, model: bytes, rate: float, seed: int):
         from sentencepiece import SentencePieceProcessor
         sp = SentencePieceProcessor(model_proto=model)
         self.limit, self.seed = int(rate * 2**32), seed
-        self.ids, self.scores, self.spelt = {}, {}, []
-        self.bytes = [0] * 256
+        self.spelt, self.bytes, symbols = [], [0] * 256, {}
         for i in range(sp.get_piece_size()):
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
@@ -47,65 +58,122 @@ class PieceCoder:
             elif sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i):
                 self.spelt.append(b"")
             else:
-                self.ids[piece] = i
-                self.scores[piece] = -sp.get_score(i)
+                symbols[piece] = i + 1
                 self.spelt.append(piece.replace(SPACE, " ").encode())
-        self.known: dict[tuple[str, int], list[int]] = {}
-
-    def _cut(self, word: str, variant: int) -> list[int]:
-        """Merge the word's characters; the agenda holds the possible merges."""
+        scores = [0.0] + [-sp.get_score(i) for i in range(len(self.spelt))]
+        self.rank = np.unique(scores, return_inverse=True)[1].astype(np.int32)
+        self.symbol_of = np.zeros(0x110000, dtype=np.int32)
+        for piece, symbol in symbols.items():
+            if len(piece) == 1:
+                self.symbol_of[ord(piece)] = symbol
         # The mark for a space would be read back as one, so it is spelt in bytes.
-        symbols = [SPACE if c == " " else c if c != SPACE else "" for c in word]
-        n, scores, limit = len(symbols), self.scores, self.limit
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        key = crc32(word.encode("utf-8", "surrogatepass"), self.seed + variant)
-        pairs = [a + b if a and b else "" for a, b in zip(symbols, symbols[1:])]
-        agenda = [(scores[m], i, i + 1, m) for i, m in enumerate(pairs) if m in scores]
-        heapq.heapify(agenda)
-        while agenda:
-            _, i, j, merged = heapq.heappop(agenda)
-            if after[i] != j or not symbols[i] or symbols[i] + symbols[j] != merged:
-                continue
-            if limit and (key ^ (i * 0x9E3779B1 + j * 0x85EBCA77 + len(merged) * 0xC2B2AE3D)) \
-                    * 0x9E3779B97F4A7C15 % 2**64 >> 32 < limit:
-                continue
-            symbols[i], symbols[j] = merged, ""
-            after[i] = k = after[j]
-            if k < n:
-                before[k] = i
-                longer = merged + symbols[k]
-                if symbols[k] and longer in scores:
-                    heapq.heappush(agenda, (scores[longer], i, k, longer))
-            k = before[i]
-            if k >= 0:
-                longer = symbols[k] + merged
-                if symbols[k] and longer in scores:
-                    heapq.heappush(agenda, (scores[longer], k, i, longer))
-        out, at = [], 0
-        while at < n:
-            piece = symbols[at]
-            if piece in self.ids:
-                out.append(self.ids[piece])
+        self.symbol_of[[ord(" "), ord(SPACE)]] = symbols.get(SPACE, 0), 0
+        merges = sorted((symbols[p[:k]] * len(scores) + symbols[p[k:]], symbol)
+                        for p, symbol in symbols.items() for k in range(1, len(p))
+                        if p[:k] in symbols and p[k:] in symbols)
+        self.pairs, self.merged = np.array(merges or [(-1, 0)], dtype=np.int64).T.copy()
+        self.known: dict[tuple[str, int], bytes] = {}
+
+    def _cut(self, words: list[tuple[str, int]]) -> Iterator[bytes]:
+        """The ids of (word, variant) pairs of similar length, four bytes each."""
+        sizes = np.array([len(w) for w, _ in words])
+        n, width = len(words), int(sizes.max()) + 2  # a row has an empty cell at both ends
+        alive = np.zeros((n, width), dtype=bool)
+        alive[:, 1:] = np.arange(width - 1) < sizes[:, None]
+        letters = np.array([w for w, _ in words], dtype=f"U{width - 2}").view(np.uint32)
+        symbols = np.zeros((n, width), dtype=np.int64)
+        symbols[:, 1:-1] = self.symbol_of[letters.reshape(n, -1)]
+        symbols[~alive] = 0
+        symbols, keep = symbols.ravel(), alive.ravel()
+        keys = np.array([crc32(w.encode(), self.seed + v) for w, v in words], dtype=np.uint64)
+        after, before = np.arange(1, n * width + 1), np.arange(-1, n * width - 1)
+        agenda = np.full(n * width, NEVER, dtype=np.int32)
+        merged = np.zeros(n * width, dtype=np.int64)
+
+        def consider(left: np.ndarray, right: np.ndarray) -> None:
+            """Put the merge of two neighbouring symbols on the agenda, unless skipped."""
+            pair = symbols[left] * len(self.rank) + symbols[right]
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            can = self.pairs[at] == pair
+            agenda[left] = NEVER
+            left, right, made = left[can], right[can], self.merged[at[can]]
+            if self.limit:
+                row = left // width
+                place = ((left - row * width) * width + right - row * width) * len(self.rank) + made
+                draw = mix(keys[row] + place.astype(np.uint64) * np.uint64(STEP)) >> np.uint64(32)
+                can = draw >= self.limit
+                left, made = left[can], made[can]
+            agenda[left], merged[left] = self.rank[made], made
+
+        some = np.flatnonzero(keep[:-1] & keep[1:])
+        consider(some, some + 1)
+        rows = np.arange(n)
+        while len(rows):
+            best = rows * width + agenda.reshape(n, width)[rows].argmin(axis=1)
+            going = agenda[best] < NEVER
+            rows, best = rows[going], best[going]
+            gone = after[best]
+            symbols[best], keep[gone], agenda[gone] = merged[best], False, NEVER
+            after[best] = after[gone]
+            before[after[gone]] = best
+            consider(best, after[best])
+            consider(before[best], best)
+
+        ids = (symbols[keep] - 1).astype(np.int32).tobytes()
+        ends = (np.cumsum(alive.sum(axis=1)) * 4).tolist()
+        spelt = (alive & (symbols.reshape(n, width) == 0)).any(axis=1).tolist()
+        for k, (start, end) in enumerate(zip([0, *ends], ends)):
+            if spelt[k]:
+                row = [(symbols[k * width + c + 1], words[k][0][c])
+                       for c in np.flatnonzero(alive[k, 1:])]
+                yield np.array([i for s, c in row for i in (
+                    [s - 1] if s else [self.bytes[b] for b in c.encode()])], dtype=np.int32).tobytes()
             else:
-                out.extend(self.bytes[b] for b in (piece or word[at]).encode())
-            at = after[at]
-        return out
+                yield ids[start:end]
+
+    def _look_up(self, stretches: list[list[tuple[str, int]]]) -> Iterator[np.ndarray]:
+        wanted = set().union(*stretches)
+        new = wanted - self.known.keys()
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known, new = {}, wanted
+        for bits, group in groupby(sorted(new, key=lambda w: len(w[0])), lambda w: len(w[0]).bit_length()):
+            group, step = list(group), max(1, GRID_CELLS >> bits)
+            for k in range(0, len(group), step):
+                self.known.update(zip(group[k:k + step], self._cut(group[k:k + step])))
+        for words in stretches:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32)
+
+    def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """Piece ids of every text. Its key (a document id) picks the variants."""
+        out: list[list[np.ndarray]] = [[] for _ in texts]
+        held, owners, size = [], [], 0
+        for owner, (text, key) in enumerate(zip(texts, keys)):
+            start, place = 0, key * 7919 + self.seed
+            while start < len(text):
+                end = text.find(" ", start + STRETCH)
+                end = len(text) if end < 0 else end
+                words = _WORD.findall(text, start, end)
+                variants = np.zeros(len(words), dtype=np.uint64)
+                if self.limit:
+                    variants = mix(np.arange(len(words), dtype=np.uint64)
+                                   + np.uint64(place % 2**64)) % np.uint64(VARIANTS)
+                held.append(list(zip(words, variants.tolist())))
+                owners.append(owner)
+                size, start, place = size + end - start, end, place + len(words)
+                if size >= STRETCH:
+                    for k, ids in zip(owners, self._look_up(held)):
+                        out[k].append(ids)
+                    held, owners, size = [], [], 0
+        for k, ids in zip(owners, self._look_up(held)):
+            out[k].append(ids)
+        return [np.concatenate(parts) if parts else np.empty(0, np.int32) for parts in out]
 
     def encode(self, text: str, key: int = 0) -> list[int]:
-        """Piece ids of ``text``. ``key`` (a document id) picks the variants."""
-        out, known = [], self.known
-        for k, word in enumerate(_WORD.findall(text), start=key * 7919 + self.seed):
-            variant = (k * 0x9E3779B1 >> 16) % VARIANTS if self.limit else 0
-            ids = known.get((word, variant))
-            if ids is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                ids = known[word, variant] = self._cut(word, variant)
-            out += ids
-        return out
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.spelt.__getitem__, ids)).decode()
+        return self.encode_all([text], [key])[0].tolist()
+
+    def decode(self, ids: list[int] | np.ndarray) -> str:
+        parts = (np.asarray(ids[k:k + STRETCH], dtype=np.int32).tolist() for k in range(0, len(ids), STRETCH))
+        return b"".join(b"".join(map(self.spelt.__getitem__, part)) for part in parts).decode()
 
 
 @cache
@@ -135,15 +203,17 @@ def encode_documents(docs: DataFrame, model: bytes, rate: float = 0.1, seed: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value, rate, seed)
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
+            for start, end in chunks(batch["text"]):
+                part = batch.slice(start, end - start)
                 texts = [t or "" for t in part["text"].to_pylist()]
-                pieces = [coder.encode(t, k or 0) for t, k in zip(texts, part["key"].to_pylist())]
-                same = [coder.decode(p) == t for p, t in zip(pieces, texts)]
+                pieces = coder.encode_all(texts, [k or 0 for k in part["key"].to_pylist()])
+                sizes = np.array([len(p) for p in pieces])
+                ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
                 yield pa.record_batch({
-                    "row": part["row"], "pieces": pa.array(pieces, pa.list_(pa.int32())),
-                    "n_pieces": pa.array([len(p) for p in pieces], pa.int64()),
-                    "lossless": pa.array(same, pa.bool_())})
+                    "row": part["row"],
+                    "pieces": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces))),
+                    "n_pieces": pa.array(sizes),
+                    "lossless": pa.array([coder.decode(p) == t for p, t in zip(pieces, texts)])})
 
     inner = docs.select(row, "text", F.col("doc_id").cast("long").alias("key"))
     kind = inner.schema["row"].dataType.simpleString()

@@ -82,7 +82,7 @@ def test_fluency(spark, odd_dir, odd_rows):
             out += math.log(pairs[a, b] / words[a] if pairs[a, b] > 1 else BACKOFF * words[b] / total)
         return out
 
-    got = {r["doc_id"]: r for r in score_fluency(spark.read.parquet(f"{odd_dir}/documents.parquet"), 2).collect()}
+    got = {r["doc_id"]: r for r in score_fluency(spark.read.parquet(f"{odd_dir}/documents.parquet"), 10_000).collect()}
     for i, t in texts.items():
         assert got[i]["n_words"] == len(t)
         assert got[i]["log_score"] == pytest.approx(score(t), rel=1e-9, abs=1e-9)
