@@ -9,13 +9,17 @@ logarithms.
 2. Every chunk sends its distinct words and pairs, counted, to hash partitions
    of the count table. However frequent a word is, a chunk sends it once.
 3. Every partition adds up its counts and answers each chunk that sent it
-   something. What occurs once in the corpus needs no answer.
+   something.
 4. Chunks are joined with their answers, and scores are summed per document.
+
+Steps 2 to 4 take the partitions, then the chunks, in turns, so that only a part
+of the data is in shuffle files at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ from acuity.sources.tables import read_table
 
 BACKOFF = 0.4
 PARTITION_GRAMS = 2_000_000  # words and pairs that one hash partition receives, on average
+TURNS = 3
 
 
 def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,58 +66,50 @@ def _numbers(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray
     return raw.view(kind), offsets // np.dtype(kind).itemsize
 
 
-def _send_counts(partitions: int):
-    """Chunks -> their distinct words and pairs with counts, a row per hash partition."""
-    edges = np.array([k * 2**64 // partitions for k in range(1, partitions)], dtype=np.uint64)
+def _send_counts(width: int, turn: int):
+    """Chunks -> their distinct words and pairs with counts, a row per hash partition.
 
+    A partition holds ``width`` neighbouring hashes; only those of this turn are sent.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
                 words, _ = _numbers(batch["words"].slice(k, 1), np.uint64)
                 pairs, _ = _pairs(words, np.array(batch["sizes"][k].as_py(), dtype=np.int64))
-                grams, n = np.unique(np.concatenate((words, pairs)), return_counts=True)
-                cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
-                some = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                grams = np.concatenate((words, pairs))
+                grams = grams[grams // np.uint64(width) % np.uint64(TURNS) == turn]
+                grams, n = np.unique(grams, return_counts=True)
+                part, starts = np.unique(grams // np.uint64(width), return_index=True)
+                cuts = list(zip(starts, [*starts[1:], len(grams)]))
                 yield pa.record_batch({
-                    "part": pa.array([p for p, _, _ in some], pa.int64()),
-                    "chunk": pa.array([batch["chunk"][k].as_py()] * len(some), pa.int64()),
-                    "grams": pa.array([grams[a:b].tobytes() for _, a, b in some], pa.binary()),
-                    "counts": pa.array([n[a:b].tobytes() for _, a, b in some], pa.binary())})
+                    "part": pa.array(part.astype(np.int64)),
+                    "chunk": pa.array([batch["chunk"][k].as_py()] * len(part), pa.int64()),
+                    "grams": pa.array([grams[a:b].tobytes() for a, b in cuts], pa.binary()),
+                    "counts": pa.array([n[a:b].tobytes() for a, b in cuts], pa.binary())})
     return run
 
 
 def _add_up(sent: pa.Table) -> pa.Table:
-    """One hash partition: corpus counts above 1, for every chunk that asked."""
+    """One hash partition: the corpus counts of what each chunk sent, in its order."""
     grams, starts = _numbers(sent["grams"], np.uint64)
     n, _ = _numbers(sent["counts"], np.int64)
     _, place = np.unique(grams, return_inverse=True)
     total = np.bincount(place, weights=n).astype(np.int64)[place]
-    rows = [(a + np.flatnonzero(total[a:b] > 1)) for a, b in zip(starts, starts[1:])]
-    return pa.table({"chunk": sent["chunk"],
-                     "grams": pa.array([grams[r].tobytes() for r in rows], pa.binary()),
-                     "counts": pa.array([total[r].tobytes() for r in rows], pa.binary())})
+    return pa.table({"chunk": sent["chunk"], "part": sent["part"], "counts": pa.array(
+        [total[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())})
 
 
 def _score_chunk(total: int):
     def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         words, _ = _numbers(chunk["words"], np.uint64)
-        ids, sizes = chunk["doc_ids"].combine_chunks().flatten(), chunk["sizes"].combine_chunks().flatten()
+        ids, sizes = (chunk[c].combine_chunks().flatten() for c in ("doc_ids", "sizes"))
         sizes = sizes.to_numpy()
-        known, _ = _numbers(answers["grams"], np.uint64)
-        counts, _ = _numbers(answers["counts"], np.int64)
-        order = np.argsort(known)
-        known, counts = known[order], counts[order]
-
-        def count(grams: np.ndarray) -> np.ndarray:
-            if not len(known):
-                return np.ones(len(grams))
-            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-            return np.where(known[at] == grams, counts[at], 1)
-
-        single = count(words)
-        share = BACKOFF * single / total
         pairs, second = _pairs(words, sizes)
-        both = count(pairs)
+        # Partitions follow each other as their hashes do, so the counts are in hash order.
+        counts, _ = _numbers(answers.sort_by("part")["counts"], np.int64)
+        counts = counts[np.unique(np.concatenate((words, pairs)), return_inverse=True)[1]]
+        single, both = counts[:len(words)], counts[len(words):]
+        share = BACKOFF * single / max(total, 1)
         seen = both > 1
         share[second[seen]] = both[seen] / single[second[seen] - 1]
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -134,12 +131,17 @@ def score_fluency(docs: DataFrame, partition_grams: int = PARTITION_GRAMS) -> Da
         texts.mapInArrow(_hash_texts, "doc_ids array<long>, sizes array<long>, n_words long, words binary")
         .withColumn("chunk", F.monotonically_increasing_id()), "word-hashes")
     total = hashed.agg(F.sum("n_words")).first()[0] or 0
-    partitions = 1 + 2 * total // partition_grams
-    answers = (hashed.select("chunk", "sizes", "words")
-               .mapInArrow(_send_counts(partitions), "part long, chunk long, grams binary, counts binary")
-               .groupBy("part").applyInArrow(_add_up, "chunk long, grams binary, counts binary"))
-    scored = (hashed.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-              .applyInArrow(_score_chunk(total), "doc_id long, n_words long, log_score double"))
+    width = 2**64 // max(TURNS, 2 * total // partition_grams) + 1
+    answers = reduce(DataFrame.unionByName, [saved(
+        hashed.select("chunk", "sizes", "words")
+        .mapInArrow(_send_counts(width, turn), "part long, chunk long, grams binary, counts binary")
+        .groupBy("part").applyInArrow(_add_up, "chunk long, part long, counts binary"), "gram-counts")
+        for turn in range(TURNS)])
+    scored = reduce(DataFrame.unionByName, [saved(
+        hashed.where(F.col("chunk") % TURNS == turn).groupBy("chunk")
+        .cogroup(answers.where(F.col("chunk") % TURNS == turn).groupBy("chunk"))
+        .applyInArrow(_score_chunk(total), "doc_id long, n_words long, log_score double"), "scores")
+        for turn in range(TURNS)])
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 
