@@ -32,7 +32,7 @@ from acuity.llm.storage import saved
 from acuity.sources.tables import read_table
 
 BACKOFF = 0.4
-PARTITION_GRAMS = 2_000_000  # words and pairs that one hash partition receives, on average
+PARTITION_GRAMS = 500_000  # words and pairs that one hash partition receives, on average
 TURNS = 3
 
 
