@@ -5,7 +5,7 @@ scores count(pair) / count(first word) if its pair occurs at least twice, else
 0.4 times its own share of all words. A document's score is the sum of the
 logarithms.
 
-1. Texts are hashed into chunks of a few megabytes, each a row.
+1. Texts are hashed into chunks of about a megabyte, each a row.
 2. Every chunk sends its distinct words and pairs, counted, to hash partitions
    of the count table. However frequent a word is, a chunk sends it once.
 3. Every partition adds up its counts and answers each chunk that sent it
@@ -34,11 +34,12 @@ from acuity.sources.tables import read_table
 BACKOFF = 0.4
 PARTITION_GRAMS = 500_000  # words and pairs that one hash partition receives, on average
 TURNS = 3
+CHUNK_BYTES = 1 << 20
 
 
 def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end in chunks(batch["text"]):
+        for start, end in chunks(batch["text"], CHUNK_BYTES):
             words, bounds = word_hashes(*text_bytes(batch["text"].slice(start, end - start)))
             ids = batch["doc_id"].slice(start, end - start)
             one = pa.array([0, end - start], pa.int32())

@@ -35,12 +35,12 @@ BLOCK_SHINGLES = 2_000_000
 CHUNK_BYTES = 4 << 20
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of a batch with about CHUNK_BYTES of text each."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of a batch with about ``size`` bytes of text each."""
     _, offsets = text_bytes(texts)
     start = 0
     while start < len(texts):
-        end = int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         end = min(max(end, start + 1), len(texts))
         yield start, end
         start = end
