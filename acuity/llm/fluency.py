@@ -35,6 +35,7 @@ BACKOFF = 0.4
 PARTITION_GRAMS = 500_000  # words and pairs that one hash partition receives, on average
 TURNS = 3
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20  # chunks are large rows, so few of them may reach a Python worker at once
 
 
 def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,18 +131,18 @@ def score_fluency(docs: DataFrame, partition_grams: int = PARTITION_GRAMS) -> Da
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     hashed = saved(
         texts.mapInArrow(_hash_texts, "doc_ids array<long>, sizes array<long>, n_words long, words binary")
-        .withColumn("chunk", F.monotonically_increasing_id()), "word-hashes")
+        .withColumn("chunk", F.monotonically_increasing_id()), "word-hashes", BATCH_BYTES)
     total = hashed.agg(F.sum("n_words")).first()[0] or 0
     width = 2**64 // max(TURNS, 2 * total // partition_grams) + 1
     answers = reduce(DataFrame.unionByName, [saved(
         hashed.select("chunk", "sizes", "words")
         .mapInArrow(_send_counts(width, turn), "part long, chunk long, grams binary, counts binary")
-        .groupBy("part").applyInArrow(_add_up, "chunk long, part long, counts binary"), "gram-counts")
+        .groupBy("part").applyInArrow(_add_up, "chunk long, part long, counts binary"), "gram-counts", BATCH_BYTES)
         for turn in range(TURNS)])
     scored = reduce(DataFrame.unionByName, [saved(
         hashed.where(F.col("chunk") % TURNS == turn).groupBy("chunk")
         .cogroup(answers.where(F.col("chunk") % TURNS == turn).groupBy("chunk"))
-        .applyInArrow(_score_chunk(total), "doc_id long, n_words long, log_score double"), "scores")
+        .applyInArrow(_score_chunk(total), "doc_id long, n_words long, log_score double"), "scores", BATCH_BYTES)
         for turn in range(TURNS)])
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
