@@ -23,6 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,13 +103,16 @@ def _add_up(sent: pa.Table) -> pa.Table:
 
 
 def _score_chunk(total: int):
-    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        words, _ = _numbers(chunk["words"], np.uint64)
+    def run(rows: pa.Table) -> pa.Table:
+        # The chunk comes first, then its answers: partitions follow each other as their
+        # hashes do, so the counts are in hash order.
+        rows = rows.take(pc.sort_indices(rows["part"]))
+        chunk, answers = rows.slice(0, 1), rows.slice(1)
+        words, _ = _numbers(chunk["numbers"], np.uint64)
         ids, sizes = (chunk[c].combine_chunks().flatten() for c in ("doc_ids", "sizes"))
         sizes = sizes.to_numpy()
         pairs, second = _pairs(words, sizes)
-        # Partitions follow each other as their hashes do, so the counts are in hash order.
-        counts, _ = _numbers(answers.sort_by("part")["counts"], np.int64)
+        counts, _ = _numbers(answers["numbers"], np.int64)
         counts = counts[np.unique(np.concatenate((words, pairs)), return_inverse=True)[1]]
         single, both = counts[:len(words)], counts[len(words):]
         share = BACKOFF * single / max(total, 1)
@@ -139,9 +143,11 @@ def score_fluency(docs: DataFrame, partition_grams: int = PARTITION_GRAMS) -> Da
         .mapInArrow(_send_counts(width, turn), "part long, chunk long, grams binary, counts binary")
         .groupBy("part").applyInArrow(_add_up, "chunk long, part long, counts binary"), "gram-counts", BATCH_BYTES)
         for turn in range(TURNS)])
+    answered = hashed.select("chunk", F.lit(-1).cast("long").alias("part"), "doc_ids", "sizes",
+                             F.col("words").alias("numbers")).unionByName(
+        answers.withColumnRenamed("counts", "numbers"), allowMissingColumns=True)
     scored = reduce(DataFrame.unionByName, [saved(
-        hashed.where(F.col("chunk") % TURNS == turn).groupBy("chunk")
-        .cogroup(answers.where(F.col("chunk") % TURNS == turn).groupBy("chunk"))
+        answered.where(F.col("chunk") % TURNS == turn).groupBy("chunk")
         .applyInArrow(_score_chunk(total), "doc_id long, n_words long, log_score double"), "scores", BATCH_BYTES)
         for turn in range(TURNS)])
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
