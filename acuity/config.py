@@ -81,7 +81,3 @@ SEED = 42
 TIER_LOOKUP = "tier1"
 TIER_SPECIALIST = "tier2"
 TIER_GENERAL = "tier3"
-
-# Largest fitted-state table (rows) that is shipped to every task as a
-# broadcast join; larger tables are joined by shuffle.
-BROADCAST_MAX_ROWS = 200_000

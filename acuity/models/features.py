@@ -7,9 +7,10 @@ rows: it imputes the vitals, adds the interaction products and the
 comorbidity count, frequency-encodes the categories, weights the complaint
 terms and assembles one sparse ``features`` vector per visit.
 
-All fitted state is small and bounded (12 medians, one share per category
-value, at most ``maxFeatures`` terms), so it is kept as JSON params and the
-model saves and loads with the standard ML writers.
+Medians and vocabulary are bounded (12 medians, at most ``maxFeatures``
+terms) and kept as JSON params. The category shares, one row per value, are a
+table in the shared folder that visits are joined to; saving the model copies
+that table into the model's folder.
 """
 
 from __future__ import annotations
@@ -22,18 +23,20 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable,
+                             DefaultParamsWriter, MLReadable, MLWritable)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.config import (BROADCAST_MAX_ROWS, CATEGORY_COLS, HISTORY_FLAGS, ID_COL,
+from acuity.config import (CATEGORY_COLS, HISTORY_FLAGS, ID_COL,
                            INTERACTION_PAIRS, NUMERIC_COLS, TEXT_COL, TFIDF_MAX_FEATURES,
                            TFIDF_MIN_DF, VITAL_COLS)
-from acuity.functions.columns import clean_double, present_category
+from acuity.functions.columns import clean_double
 from acuity.functions.text import terms
 from acuity.operators import features as fx
 from acuity.operators import tfidf
 from acuity.operators.history import comorbidity_burden
+from acuity.session import work_path
 
 
 class _FeatureParams(Params):
@@ -74,13 +77,10 @@ class TriageFeatures(Estimator, _FeatureParams, DefaultParamsReadable, DefaultPa
         vitals = [c for c in self.getOrDefault("vitalCols") if c in dataset.columns]
         cats = [c for c in self.getOrDefault("categoryCols") if c in dataset.columns]
         medians = fx.medians_dict(fx.fit_medians(dataset, vitals)) if vitals else {}
-        shares: list[list] = []
+        shares = ""
         if cats:
-            # One job: fetch at most one row past the limit, then check it.
-            rows = fx.fit_frequencies(dataset, cats).limit(BROADCAST_MAX_ROWS + 1).collect()
-            if len(rows) > BROADCAST_MAX_ROWS:
-                raise ValueError("category columns hold too many distinct values to encode")
-            shares = [[r["column_name"], r["value"], float(r["share"])] for r in rows]
+            shares = work_path(dataset.sparkSession, "category-shares")
+            fx.fit_frequencies(dataset, cats).write.parquet(shares)
         text = self.getOrDefault("textCol")
         vocab: list[list] = []
         if text in dataset.columns:
@@ -96,7 +96,7 @@ class TriageFeatures(Estimator, _FeatureParams, DefaultParamsReadable, DefaultPa
         model = TriageFeaturesModel()
         model._set(**{p.name: v for p, v in self.extractParamMap().items()
                       if model.hasParam(p.name)})
-        model._set(medians=json.dumps(medians), shares=json.dumps(shares),
+        model._set(medians=json.dumps(medians), sharesPath=shares,
                    vocabulary=json.dumps(vocab))
         return model
 
@@ -127,17 +127,50 @@ def term_vector_udf(vocabulary: list, size: int):
     return F.udf(to_vector, VectorUDT(), useArrow=True)
 
 
-class TriageFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, DefaultParamsWritable):
+class _FeaturesWriter(DefaultParamsWriter):
+    """Saves the params and, beside them, the table of category shares."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        shares = self.instance.share_table(self.sparkSession)
+        if shares is not None:
+            shares.write.parquet(f"{path}/shares")
+
+
+class _FeaturesReader(DefaultParamsReader):
+    """Loads a saved model, which then reads the shares in its own folder."""
+
+    def load(self, path: str) -> "TriageFeaturesModel":
+        model = super().load(path)
+        if model.getOrDefault("sharesPath"):
+            model._set(sharesPath=f"{path}/shares")
+        return model
+
+
+class TriageFeaturesModel(Model, _FeatureParams, MLReadable, MLWritable):
     """Applies fitted feature state; never refits."""
 
     medians = Param(Params._dummy(), "medians", "JSON: column -> median", TypeConverters.toString)
-    shares = Param(Params._dummy(), "shares", "JSON: [column, value, share]", TypeConverters.toString)
+    sharesPath = Param(Params._dummy(), "sharesPath", "table of category shares, or empty",
+                       TypeConverters.toString)
     vocabulary = Param(Params._dummy(), "vocabulary", "JSON: [term, index, idf, total_count]",
                        TypeConverters.toString)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(medians="{}", shares="[]", vocabulary="[]")
+        self._setDefault(medians="{}", sharesPath="", vocabulary="[]")
+
+    def write(self) -> _FeaturesWriter:
+        return _FeaturesWriter(self)
+
+    @classmethod
+    def read(cls) -> _FeaturesReader:
+        return _FeaturesReader(cls)
+
+    def share_table(self, spark) -> DataFrame | None:
+        """``(column_name, value, n, share)``; None if no category was fitted."""
+        path = self.getOrDefault("sharesPath")
+        return spark.read.parquet(path) if path else None
 
     def median_values(self) -> dict:
         return json.loads(self.getOrDefault("medians"))
@@ -185,17 +218,10 @@ class TriageFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, DefaultP
                                F.when(F.coalesce(*[F.col(c) for c in flags]).isNull(), 1.0)
                                .otherwise(0.0))
             df = comorbidity_burden(df, flags)
-        shares = json.loads(self.getOrDefault("shares"))
-        enc = {}
-        for c in self.getOrDefault("categoryCols"):
-            pairs = [(v, s) for col, v, s in shares if col == c]
-            if c not in df.columns or not pairs:
-                enc[c + "_enc"] = F.lit(0.0)
-                continue
-            # A handful of values per column: a literal map looked up per row.
-            m = F.create_map(*[x for v, s in pairs for x in (F.lit(v), F.lit(s))])
-            enc[c + "_enc"] = F.coalesce(F.element_at(m, present_category(c)), F.lit(0.0))
-        df = df.withColumns(enc)
+        cats = self.getOrDefault("categoryCols")
+        shares = self.share_table(df.sparkSession)
+        df = (df.withColumns({c + "_enc": F.lit(0.0) for c in cats}) if shares is None
+              else fx.frequency_encode(df, shares, cats))
         numeric = self.input_columns(dataset)
         if text in dataset.columns:
             df = df.withColumn("complaint_missing", F.col(text).isNull().cast("double"))

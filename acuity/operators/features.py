@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.config import (BROADCAST_MAX_ROWS, ID_LIKE_COLS, INTERACTION_PAIRS,
+from acuity.config import (ID_LIKE_COLS, INTERACTION_PAIRS,
                            LEAKAGE_COLS)
 from acuity.functions.columns import clean_double, present_category
 
@@ -113,16 +113,13 @@ def fit_frequencies(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def frequency_encode(df: DataFrame, shares: DataFrame, cols: list[str],
-                     drop_source: bool = False, max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                     suffix: str = "_enc") -> DataFrame:
+                     drop_source: bool = False, suffix: str = "_enc") -> DataFrame:
     """Add ``<col>_enc``: the training share of the row's value, else 0.0.
 
-    Missing values and values unseen in training give 0.0. The share table
-    holds one row per distinct category value; when it is within
-    ``max_broadcast_rows`` it is broadcast and the visits are not shuffled,
-    otherwise each column is a shuffle join.
+    Missing values and values unseen in training give 0.0. ``shares`` is read
+    once per column, so pass a stored table. Spark broadcasts it if its bytes
+    allow; otherwise each column is a shuffle join.
     """
-    small = shares.count() <= max_broadcast_rows
     out = df
     for c in cols:
         if c not in out.columns:
@@ -130,8 +127,6 @@ def frequency_encode(df: DataFrame, shares: DataFrame, cols: list[str],
             continue
         side = shares.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("share").alias(f"_s_{c}"))
-        if small:
-            side = F.broadcast(side)
         out = (out.join(side, present_category(c) == F.col(f"_v_{c}"), "left")
                .withColumn(c + suffix, F.coalesce(F.col(f"_s_{c}"), F.lit(0.0)))
                .drop(f"_v_{c}", f"_s_{c}"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from acuity.config import (ID_COL, LABEL_COL, TEXT_COL, TIER_GENERAL,
                            TIER_LOOKUP, TIER_SPECIALIST)
-from acuity.session import lookup_join
 
 
 def label_cardinality(visits: DataFrame, text_col: str = TEXT_COL,
@@ -89,7 +88,7 @@ def ambiguous_texts(visits: DataFrame, text_col: str = TEXT_COL,
 
 def key_set_cohort(visits: DataFrame, keys: DataFrame, key_col: str = TEXT_COL) -> DataFrame:
     """Rows of ``visits`` whose key is in ``keys`` (a skew-safe semi join)."""
-    return lookup_join(visits, keys.select(key_col).distinct(), key_col, "left_semi")
+    return visits.join(keys.select(key_col).distinct(), key_col, "left_semi")
 
 
 def route(visits: DataFrame, routing: DataFrame, text_col: str = TEXT_COL) -> DataFrame:
@@ -97,11 +96,12 @@ def route(visits: DataFrame, routing: DataFrame, text_col: str = TEXT_COL) -> Da
 
     One left join to the routing table decides the tier of every row:
     unambiguous text to the lookup tier, ambiguous text to the specialist,
-    anything else to the general model. The join is broadcast when the table
-    is small and salted otherwise (see :func:`acuity.session.lookup_join`).
+    anything else to the general model. Adaptive execution broadcasts a table
+    within ``spark.sql.autoBroadcastJoinThreshold`` bytes; beyond it, the join
+    shuffles and only partitions with a hot text are split.
     """
-    joined = lookup_join(
-        visits, routing.select(text_col, F.col("n_labels").alias("_n_labels"),
+    joined = visits.join(
+        routing.select(text_col, F.col("n_labels").alias("_n_labels"),
                                F.col("label").alias("lookup_label")),
         text_col, "left")
     source = (F.when(F.col("_n_labels") == 1, F.lit(TIER_LOOKUP))
@@ -114,14 +114,14 @@ def lookup_predict(visits: DataFrame, lookup: DataFrame, id_col: str = ID_COL,
                    text_col: str = TEXT_COL) -> DataFrame:
     """Visits answered by the lookup: ``(id, text, prediction)``."""
     side = lookup.select(text_col, F.col("label").alias("prediction"))
-    return (lookup_join(visits.select(id_col, text_col), side, text_col, "inner")
+    return (visits.select(id_col, text_col).join(side, text_col, "inner")
             .select(id_col, text_col, F.col("prediction").cast("int")))
 
 
 def unresolved_rows(visits: DataFrame, routing: DataFrame,
                     text_col: str = TEXT_COL) -> DataFrame:
     """Visits that neither the lookup nor the specialist claims (anti join)."""
-    return lookup_join(visits, routing.select(text_col), text_col, "left_anti")
+    return visits.join(routing.select(text_col), text_col, "left_anti")
 
 
 def tier_coverage(routed: DataFrame, source_col: str = "source") -> DataFrame:

@@ -57,12 +57,13 @@ def with_split(train: DataFrame, test: DataFrame) -> DataFrame:
 def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Training and test visits with complaint text and merged history flags.
 
-    These stateless joins run once; every fitted step works on their output.
+    Of the visit columns, only those that the models read are kept.
     """
     from acuity.operators.history import attach_history
-    from acuity.config import HISTORY_FLAGS
+    from acuity.config import CATEGORY_COLS, HISTORY_FLAGS, NUMERIC_COLS, VITAL_COLS
     t = TriageTables(spark, data_dir)
+    cols = [ID_COL, *VITAL_COLS, *NUMERIC_COLS, *CATEGORY_COLS]
     history = t.history.select(ID_COL, *HISTORY_FLAGS)
-    train = attach_history(attach_complaint(t.train, t.complaints), history, flags=HISTORY_FLAGS)
-    test = attach_history(attach_complaint(t.test, t.complaints), history, flags=HISTORY_FLAGS)
+    train = attach_history(attach_complaint(t.train.select(LABEL_COL, *cols), t.complaints), history, flags=HISTORY_FLAGS)
+    test = attach_history(attach_complaint(t.test.select(*cols), t.complaints), history, flags=HISTORY_FLAGS)
     return train, test

@@ -12,6 +12,7 @@ from acuity.operators import features as fx
 from acuity.operators import history as hx
 from acuity.operators import lookup as lk
 from acuity.plans.common import COMPLAINT_CTE, train_with_text, with_split
+from acuity.session import cut_lineage
 from acuity.sources.tables import TriageTables
 
 
@@ -92,7 +93,7 @@ FREQUENCY_FIT_SQL = _FREQ_CTE + "SELECT column_name, value, n, share FROM freq"
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category column of all visits replaced by its training share."""
     t = TriageTables(spark, data_dir)
-    shares = fx.fit_frequencies(t.train, CATEGORY_COLS)
+    shares = cut_lineage(fx.fit_frequencies(t.train, CATEGORY_COLS))
     both = with_split(t.train.select(ID_COL, *CATEGORY_COLS), t.test.select(ID_COL, *CATEGORY_COLS))
     enc = fx.frequency_encode(both, shares, CATEGORY_COLS)
     return enc.select(ID_COL, "split", *[c + "_enc" for c in CATEGORY_COLS])

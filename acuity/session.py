@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder, lineage cuts and sized joins."""
+"""Session helpers: the shared work folder, lineage cuts and one-row joins."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acuity.config import BROADCAST_MAX_ROWS
-
 
 def build_session(master: str = "local[*]", app_name: str = "acuity",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -59,33 +57,27 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read that back.
 
-    A reliable checkpoint survives the loss of an executor, unlike a local
-    checkpoint or a cache, and keeps later plans short.
+    The plan runs once, whatever reads the result, and the files survive the
+    loss of an executor. Later steps read only the columns they need, and
+    only the folders they need if the table is split by ``partition_by``.
     """
-    shared_dir(df.sparkSession)
-    # Cached first, so the checkpoint write reads the rows computed by the
-    # first pass instead of computing them again; the cache is dropped after.
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = work_path(df.sparkSession, "table")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give ``df`` at least as many partitions as the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of ``df`` evenly to at least one partition per core.
 
     Iterative learners pass over their input many times; a frame that AQE
-    packed into a few large partitions would train on a few cores. Frames
-    that already have enough partitions are returned unchanged.
+    packed into a few large partitions would train on a few cores.
     """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n)
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def with_one_row(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataFrame:
@@ -98,23 +90,3 @@ def with_one_row(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataF
     return (df.withColumn(key, F.lit(1))
             .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, how)
             .drop(key))
-
-
-def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS, salts: int = 32) -> DataFrame:
-    """Join many rows to a table with one row per ``key``, safe under skew.
-
-    A single key value may hold a large share of ``left`` (one complaint
-    text can cover a tenth of all visits). When ``right`` is within
-    ``max_broadcast_rows`` it is broadcast and nothing is shuffled.
-    Otherwise the join is salted: each left row gets one of ``salts``
-    buckets from a hash of the whole row, and every right row is copied into
-    all buckets, so a hot key is spread over ``salts`` tasks. Works for
-    inner, left, left-semi and left-anti joins.
-    """
-    if right.count() <= max_broadcast_rows:
-        return left.join(F.broadcast(right), key, how)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
-    salted_left = left.withColumn("_salt", bucket)
-    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")

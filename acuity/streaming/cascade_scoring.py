@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acuity.config import BROADCAST_MAX_ROWS, HISTORY_FLAGS, ID_COL, LABEL_COL
+from acuity.config import HISTORY_FLAGS, ID_COL, LABEL_COL
 from acuity.models.cascade import TriageCascade, TriageCascadeModel
 from acuity.operators.complaints import current_complaints
 from acuity.operators.history import merged_flags
@@ -26,17 +26,13 @@ from acuity.streaming.sources import read_batches, read_parquet_stream, run_to_e
 SCORED_SCHEMA = f"{ID_COL} string, arrival_time timestamp, {LABEL_COL} int, source string"
 
 
-def enrich(batch: DataFrame, table: DataFrame, small_batch: bool) -> DataFrame:
+def enrich(batch: DataFrame, table: DataFrame) -> DataFrame:
     """Left-join a per-patient static table to a micro-batch of visits.
 
-    A small batch's ids are broadcast, so the large static table is scanned
-    but never shuffled; only the matched rows (at most one per visit) meet
-    the batch again. A large batch uses an ordinary shuffle join.
+    The table is first cut to the batch's patients. Spark broadcasts their
+    ids if the bytes allow, and then the large table is never shuffled.
     """
-    if not small_batch:
-        return batch.join(table, ID_COL, "left")
-    ids = batch.select(ID_COL).distinct()
-    matched = table.join(F.broadcast(ids), ID_COL, "inner")
+    matched = table.join(batch.select(ID_COL), ID_COL, "left_semi")
     return batch.join(matched, ID_COL, "left")
 
 
@@ -49,8 +45,7 @@ def start_scoring(spark: SparkSession, model: TriageCascadeModel, visits: DataFr
     """
     def score(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        small = batch.count() <= BROADCAST_MAX_ROWS
-        enriched = enrich(enrich(batch, complaints, small), history, small)
+        enriched = enrich(enrich(batch, complaints), history)
         preds = model.transform(enriched, materialize=True)
         out = (preds.join(batch.select(ID_COL, "arrival_time"), ID_COL)
                .select(ID_COL, "arrival_time", F.col("prediction").alias(LABEL_COL), "source"))

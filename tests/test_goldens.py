@@ -145,18 +145,31 @@ def test_missing_profile_counts_tokens_and_nan(spark):
     assert got == {"s": 2, "d": 2, "i": 1}
 
 
-def test_salted_lookup_join_equals_plain_join(spark):
-    from acuity.session import lookup_join
-    # A made-up hot key: one text holds most rows.
-    left = spark.createDataFrame([(i, "hot" if i % 10 else f"t{i % 7}") for i in range(300)],
-                                 "id int, chief_complaint_raw string")
-    right = spark.createDataFrame([("hot", 1), ("t0", 2), ("t3", 3)],
-                                  "chief_complaint_raw string, label int")
-    for how in ("left", "inner", "left_semi", "left_anti"):
-        plain = sorted(map(tuple, left.join(right, "chief_complaint_raw", how).collect()))
-        salted = sorted(map(tuple, lookup_join(left, right, "chief_complaint_raw", how,
-                                               max_broadcast_rows=0, salts=8).collect()))
-        assert salted == plain, how
+def test_hot_text_is_split_when_the_lookup_table_is_large(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    # A made-up hot key: one text holds half of the visits.
+    visits = spark.range(0, 100_000, 1, 8).select(
+        F.col("id").cast("string").alias("patient_id"),
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("t"), "id")).alias("chief_complaint_raw"))
+    lookup = spark.createDataFrame([("hot", 1), ("t1", 2), ("t3", 3), ("absent", 4)],
+                                   "chief_complaint_raw string, label int")
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        found = lk.lookup_predict(visits, lookup)
+        rows = found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+        left = lk.unresolved_rows(visits, lookup).count()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(rows) == 50_002 and left == 49_998
+    assert {r["patient_id"]: r["prediction"] for r in rows if r["prediction"] != 1} == {"1": 2, "3": 3}
 
 
 def test_current_complaint_rules(spark):
