@@ -218,10 +218,18 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near duplicates of a document with a smaller id.
+    """One row of each near-duplicate group of ``docs``, the one with the smallest doc_id.
 
-    A row without a doc_id stays unless its text equals that of a row with one.
+    Rows are told apart by a key of their own, so copies may share a doc_id or
+    have none. A row without a doc_id stays only if no row of its group has one.
     """
-    extra = (near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("_drop")).distinct())
-    return docs.join(extra, F.col("doc_id").cast("long") == F.col("_drop"), "left_anti")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    # Stored, as the keys would differ if they were computed again.
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("key"), row), "keyed-rows")
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    doc_id = F.col("row.doc_id").cast("long")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "key")
+    first = (rows.select("key", order.alias("order"))
+             .join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key")
+             .groupBy("component_id").agg(F.min("order").alias("first")))
+    return rows.join(first.select("first.key"), "key", "left_semi").select("row.*")

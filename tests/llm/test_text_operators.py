@@ -101,3 +101,16 @@ def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert [r["doc_id"] for r in out.select("doc_id").collect()] == [0]
     assert out.where(F.col("lossless")).count() == 1
+
+
+def test_pipeline_keeps_one_of_repeated_and_unnamed_rows(spark, tmp_path):
+    words = ("river stone garden letter window copper morning ladder basket winter candle harbour forest "
+             "market silver bridge meadow thunder velvet orchard").split()
+    draw = random.Random(8)
+    a, b, c, d = (" ".join(draw.choices(words, k=80)) + "." for _ in range(4))
+    # Made up: a repeated row, copies without an id, and a text that shares its id with a copy.
+    rows = [(5, a), (5, a), (None, b), (None, b), (7, c), (None, c), (9, c), (9, d)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text").collect()
+    assert Counter(map(tuple, out)) == Counter([(5, a), (None, b), (7, c), (9, d)])
