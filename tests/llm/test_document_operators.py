@@ -80,6 +80,20 @@ def test_license_notice_with_changes(spark):
     assert [(r["doc_id"], r["label"], r["first_word"]) for r in found] == [(1, "mit", 2)]
 
 
+def test_similar_license_notices(spark):
+    from acuity.llm.licenses import NOTICES, license_spans
+    gpl = dict(NOTICES)["gpl"]
+    texts = [*(f"some words {notice} more words" for _, notice in NOTICES),
+             gpl.replace("General", "Lesser General"), gpl.replace("General", "Affero General"),
+             "Licensed under CC BY-NC-SA 4.0", "Licensed under CC BY 4.0 " * 3,
+             " ".join(reversed(gpl.split())), "of the GNU General, " + "terms of, under the, the terms " * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = Counter((r["doc_id"], r["label"]) for r in license_spans(docs, phrases={}).collect())
+    n = len(NOTICES)
+    one = [(i, label) for i, (label, _) in enumerate(NOTICES)]
+    assert found == Counter([*one, (n, "lgpl"), *[(n + 3, "cc-by")] * 3])
+
+
 def test_shards(spark, corpus):
     path, docs = corpus
     rows = shard_documents(spark, path).collect()
