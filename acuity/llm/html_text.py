@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from acuity.sources.tables import read_table
 
+# A quote opens a value only after "="; elsewhere it is part of a name.
+_VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
-                     r"<(/?)([a-zA-Z][^\s/>]*)((?:(?>\"[^\"]*\"|'[^']*'|[^>]))*+)>", re.S)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)"
-                     r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-_START = re.compile(r"start\s*=\s*[\"']?(\d{1,9})", re.I)
+                     rf"<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+)*+)>", re.S)
+_ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+({_VALUE}))?+")
+_START = re.compile(r"\s*(\d{1,9})")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
@@ -44,6 +45,31 @@ CLOSES = {
 _P_SCOPE = {"td", "th", "table", "button", "caption", "object"}
 
 
+def _attributes(tag: str) -> dict[str, str]:
+    """Names, lower-cased, and values of a tag's attributes; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(tag):
+        if value[:1] in ("'", '"') and value[-1] == value[0] and len(value) > 1:
+            value = value[1:-1]
+        found.setdefault(name.lower(), unescape(value))
+    return found
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether the attribute ``hidden`` or the element's own style keeps it from being shown."""
+    if "hidden" in attributes:
+        return True
+    style: dict[str, tuple[bool, str]] = {}
+    for rule in attributes.get("style", "").lower().split(";"):
+        name, _, value = rule.partition(":")
+        value, mark, _ = value.partition("!")
+        name, new = name.strip(), (bool(mark), value.strip())
+        if new[0] >= style.get(name, new)[0]:  # the last one counts, unless one before is important
+            style[name] = new
+    return (style.get("display", (False, ""))[1] == "none"
+            or style.get("visibility", (False, ""))[1] in ("hidden", "collapse"))
+
+
 class _Flow:
     """Text with pending line breaks, collapsed as a browser does."""
 
@@ -142,7 +168,7 @@ class _Page:
             if self.open[k] in bounds:
                 return
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in CLOSES:
             self._close(*CLOSES[tag])
         elif tag in BLOCKS and "p" in self.open:
@@ -150,7 +176,7 @@ class _Page:
         if self.hidden_from is None:
             if tag == "br":
                 self.flows[-1].breaks += 1
-            elif tag in NOT_SHOWN or _HIDDEN.search(attributes):
+            elif tag in NOT_SHOWN or _is_hidden(attributes):
                 if tag not in VOID:
                     self.hidden_from = len(self.open)
             else:
@@ -158,7 +184,7 @@ class _Page:
         if tag not in VOID:
             self.open.append(tag)
 
-    def _show(self, tag: str, attributes: str) -> None:
+    def _show(self, tag: str, attributes: dict[str, str]) -> None:
         flow = self.flows[-1]
         if tag in BLOCKS:
             flow.block(2 if tag in APART and not (tag in ("ul", "ol") and self.lists) else 1)
@@ -169,7 +195,7 @@ class _Page:
         elif tag in ("td", "th") and self.tables:
             self.flows.append(_Flow())
         elif tag in ("ul", "ol"):
-            first = _START.search(attributes)
+            first = _START.match(attributes.get("start", ""))
             self.lists.append(None if tag == "ul" else int(first[1]) if first else 1)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None
@@ -196,7 +222,7 @@ def visible_text(html: str | None) -> str:
         if m[1]:
             page.end(tag)
             continue
-        page.start(tag, m[3])
+        page.start(tag, _attributes(m[3]))
         if tag in RAW:
             close = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
             page.text(html[at:close.start() if close else len(html)])

@@ -42,6 +42,12 @@ def test_dropout_is_seeded_and_optional():
     ("<ul><li>a<li>b<ol start=3><li>c</ol></ul>", "- a\n- b\n  3. c"),
     ("<table><tr><th>name<th>n<tr><td>long name<td>1</table>after", "name       n\nlong name  1\n\nafter"),
     ("<div hidden>no</div><div style='display: none'>no<p>no</div><div>yes &amp; &lt;so&gt;</div>", "yes & <so>"),
+    ('<p class="a"">Hello world</p><a href="x">link</a>', "Hello world\n\nlink"),
+    ('<b title="a hidden gem">one</b> <b style="overflow: hidden !important">two</b>', "one two"),
+    ("<b data-style='display:none'>one</b> <b title=\"style='display:none'\">two</b>", "one two"),
+    ("<b class=x HIDDEN>no</b><b style=display:none>no</b><b style='color:red;visibility:hidden'>no</b>yes", "yes"),
+    ("<a href=x/ title = 'a>b'>one</a><br/><img alt=\"it's\"/>it's <a href=\"x>two</a>", "one\nit's two"),
+    ("<ol data-start=7 start='3'><li>c</ol>", "3. c"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("1 < 2 <!-- no --> <a title='x>y'>z</a", "1 < 2 z</a"),
 ])
 def test_visible_text(html, text):
