@@ -2,22 +2,26 @@
 
 Symbols of a word merge in the order of the pieces' scores, as a SentencePiece
 BPE model defines it. With dropout, a candidate merge is skipped if a hash of
-the seed, the word and the candidate's place falls below the rate. So a text
-is cut in ways that differ by seed and by occurrence and can be repeated
-exactly. Pieces always spell the text, whatever was skipped.
+the seed, the document, the word's position and the candidate falls below the
+rate. So every occurrence of a word has its own draw, and a text's cut can be
+repeated exactly. Pieces always spell the text, whatever was skipped.
 
-Words not met before are cut many at a time. Each has a row in a grid, and that
-row is its agenda: the rank of the merge that could happen at each place.
+A word that comes again is cut once without dropout, and the merges considered
+on the way are kept with its pieces. An occurrence that skips none of them has
+these pieces; any other is cut by itself.
+
+Words are cut many at a time. Each has a row in a grid, and that row is its
+agenda: the rank of the merge that could happen at each place.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import groupby
-from zlib import crc32
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,6 @@ from acuity.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-VARIANTS = 4  # ways to cut a word under one seed
 CACHED_WORDS = 300_000
 STRETCH = 1 << 20  # characters of a text that are looked up together
 GRID_CELLS = 1 << 20
@@ -72,20 +75,29 @@ class PieceCoder:
                         for p, symbol in symbols.items() for k in range(1, len(p))
                         if p[:k] in symbols and p[k:] in symbols)
         self.pairs, self.merged = np.array(merges or [(-1, 0)], dtype=np.int64).T.copy()
-        self.known: dict[tuple[str, int], bytes] = {}
+        self.known: dict[str, bytes] = {}  # pieces without dropout
+        self.considered: dict[str, bytes] = {}  # the merges considered for them
+
+    def _skipped(self, keys: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        """Which candidate merges the occurrences with these keys skip."""
+        return mix(keys + merges * np.uint64(STEP)) >> np.uint64(32) < self.limit
+
+    def _cut(self, words: list[str], keys: np.ndarray | None) -> tuple[list[bytes], list[bytes]]:
+        """Ids, four bytes each, of words of similar length, and the merges considered.
 
-    def _cut(self, words: list[tuple[str, int]]) -> Iterator[bytes]:
-        """The ids of (word, variant) pairs of similar length, four bytes each."""
-        sizes = np.array([len(w) for w, _ in words])
+        ``keys`` has the draw of each word; without it, nothing is skipped. Merges,
+        eight bytes each, are only listed in that case.
+        """
+        sizes = np.array([len(w) for w in words])
         n, width = len(words), int(sizes.max()) + 2  # a row has an empty cell at both ends
         alive = np.zeros((n, width), dtype=bool)
         alive[:, 1:] = np.arange(width - 1) < sizes[:, None]
-        letters = np.array([w for w, _ in words], dtype=f"U{width - 2}").view(np.uint32)
+        letters = np.array(words, dtype=f"U{width - 2}").view(np.uint32)
         symbols = np.zeros((n, width), dtype=np.int64)
         symbols[:, 1:-1] = self.symbol_of[letters.reshape(n, -1)]
         symbols[~alive] = 0
         symbols, keep = symbols.ravel(), alive.ravel()
-        keys = np.array([crc32(w.encode(), self.seed + v) for w, v in words], dtype=np.uint64)
+        seen = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
         after, before = np.arange(1, n * width + 1), np.arange(-1, n * width - 1)
         agenda = np.full(n * width, NEVER, dtype=np.int32)
         merged = np.zeros(n * width, dtype=np.int64)
@@ -99,10 +111,12 @@ class PieceCoder:
             left, right, made = left[can], right[can], self.merged[at[can]]
             if self.limit:
                 row = left // width
-                place = ((left - row * width) * width + right - row * width) * len(self.rank) + made
-                draw = mix(keys[row] + place.astype(np.uint64) * np.uint64(STEP)) >> np.uint64(32)
-                can = draw >= self.limit
-                left, made = left[can], made[can]
+                merge = (((left - row * width << 24) + right - row * width) * len(self.rank) + made).astype(np.uint64)
+                if keys is None:
+                    seen.append((row, merge))
+                else:
+                    can = ~self._skipped(keys[row], merge)
+                    left, made = left[can], made[can]
             agenda[left], merged[left] = self.rank[made], made
 
         some = np.flatnonzero(keep[:-1] & keep[1:])
@@ -121,43 +135,77 @@ class PieceCoder:
 
         ids = (symbols[keep] - 1).astype(np.int32).tobytes()
         ends = (np.cumsum(alive.sum(axis=1)) * 4).tolist()
-        spelt = (alive & (symbols.reshape(n, width) == 0)).any(axis=1).tolist()
-        for k, (start, end) in enumerate(zip([0, *ends], ends)):
-            if spelt[k]:
-                row = [(symbols[k * width + c + 1], words[k][0][c])
-                       for c in np.flatnonzero(alive[k, 1:])]
-                yield np.array([i for s, c in row for i in (
-                    [s - 1] if s else [self.bytes[b] for b in c.encode()])], dtype=np.int32).tobytes()
-            else:
-                yield ids[start:end]
-
-    def _look_up(self, stretches: list[list[tuple[str, int]]]) -> Iterator[np.ndarray]:
-        wanted = set().union(*stretches)
-        new = wanted - self.known.keys()
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, wanted
-        for bits, group in groupby(sorted(new, key=lambda w: len(w[0])), lambda w: len(w[0]).bit_length()):
-            group, step = list(group), max(1, GRID_CELLS >> bits)
-            for k in range(0, len(group), step):
-                self.known.update(zip(group[k:k + step], self._cut(group[k:k + step])))
-        for words in stretches:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32)
+        out = [ids[start:end] for start, end in zip([0, *ends], ends)]
+        for k in np.flatnonzero((alive & (symbols.reshape(n, width) == 0)).any(axis=1)).tolist():
+            row = [(symbols[k * width + c + 1], words[k][c])
+                   for c in np.flatnonzero(alive[k, 1:])]
+            out[k] = np.array([i for s, c in row for i in (
+                [s - 1] if s else [self.bytes[b] for b in c.encode()])], dtype=np.int32).tobytes()
+        if keys is not None:
+            return out, []
+        row, merge = map(np.concatenate, zip(*seen))
+        order = np.argsort(row, kind="stable")
+        merges = merge[order].tobytes()
+        stops = (np.searchsorted(row[order], np.arange(n + 1)) * 8).tolist()
+        return out, [merges[start:end] for start, end in zip(stops, stops[1:])]
+
+    def _cut_all(self, words: list[str], keys: np.ndarray | None = None) -> tuple[list[bytes], list[bytes]]:
+        """Ids and merges of all words, cut with words of similar length."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(sizes, kind="stable")
+        sizes, start = sizes[order], 0
+        ids: list[bytes] = []
+        merges: list[bytes] = []
+        while start < len(order):
+            bits = int(sizes[start]).bit_length()
+            end = min(start + max(1, GRID_CELLS >> bits), int(np.searchsorted(sizes, 1 << bits)))
+            some = order[start:end]
+            cut = self._cut([words[k] for k in some.tolist()], None if keys is None else keys[some])
+            ids += cut[0]
+            merges += cut[1]
+            start = end
+        back = np.argsort(order).tolist()
+        return [ids[k] for k in back], [merges[k] for k in back] if keys is None else []
+
+    def _look_up(self, stretches: list[tuple[list[str], np.ndarray]]) -> Iterator[np.ndarray]:
+        """The ids of each stretch: its words, and a key for the draw of each."""
+        words = [w for part, _ in stretches for w in part]
+        counts = Counter(words)
+        if len(self.known) + len(counts) > CACHED_WORDS:
+            self.known, self.considered = {}, {}
+        # With dropout, a word that stands here once is cut with its own draw at once.
+        new = [w for w, n in counts.items() if (n > 1 or not self.limit) and w not in self.known]
+        for held, cut in zip((self.known, self.considered), self._cut_all(new)):
+            held.update(zip(new, cut))
+        found = list(map(self.known.get, words))
+        if self.limit and words:
+            keys = np.concatenate([k for _, k in stretches])
+            merges = list(map(self.considered.get, words, repeat(b"")))
+            owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, merges), np.int64, len(words)) // 8)
+            apart = np.zeros(len(words), dtype=bool)
+            apart[[k for k, ids in enumerate(found) if ids is None]] = True
+            apart[owner[self._skipped(keys[owner], np.frombuffer(b"".join(merges), np.uint64))]] = True
+            rest = np.flatnonzero(apart).tolist()
+            for k, ids in zip(rest, self._cut_all([words[k] for k in rest], keys[rest])[0]):
+                found[k] = ids
+        start = 0
+        for part, _ in stretches:
+            yield np.frombuffer(b"".join(found[start:start + len(part)]), dtype=np.int32)
+            start += len(part)
 
     def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
-        """Piece ids of every text. Its key (a document id) picks the variants."""
+        """Piece ids of every text. Its key (a document id) takes part in the draws."""
         out: list[list[np.ndarray]] = [[] for _ in texts]
         held, owners, size = [], [], 0
         for owner, (text, key) in enumerate(zip(texts, keys)):
-            start, place = 0, key * 7919 + self.seed
+            start, place = 0, 0
+            first = mix(mix(np.array([self.seed % 2**64], np.uint64)) + np.uint64(key % 2**64))
             while start < len(text):
                 end = text.find(" ", start + STRETCH)
                 end = len(text) if end < 0 else end
                 words = _WORD.findall(text, start, end)
-                variants = np.zeros(len(words), dtype=np.uint64)
-                if self.limit:
-                    variants = mix(np.arange(len(words), dtype=np.uint64)
-                                   + np.uint64(place % 2**64)) % np.uint64(VARIANTS)
-                held.append(list(zip(words, variants.tolist())))
+                at = np.arange(place, place + len(words), dtype=np.uint64)
+                held.append((words, mix(first + at * np.uint64(STEP))))
                 owners.append(owner)
                 size, start, place = size + end - start, end, place + len(words)
                 if size >= STRETCH:

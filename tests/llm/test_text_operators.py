@@ -35,6 +35,26 @@ def test_dropout_is_seeded_and_optional():
     assert cuts[0] == cuts[1] != cuts[2] and len(cuts[0]) > len(plain)
 
 
+def test_dropout_draws_for_every_occurrence():
+    coder = PieceCoder(model_bytes(), 0.1, 1)
+    word, times = " international", 20_000
+    plain = PieceCoder(model_bytes(), 0.0, 1).encode(word)
+    ids = coder.encode(word * times, 3)
+    cuts, held = Counter(), []
+    for i in ids:
+        held.append(i)
+        if coder.decode(held) == word:
+            cuts[tuple(held)] += 1
+            held = []
+    assert cuts.total() == times and len(cuts) > 50 and 0.1 < cuts[tuple(plain)] / times < 0.9
+    # A text's cut does not depend on the texts beside it, or on what was cut before.
+    texts = [word, word + " of longestwordofthemall", word * 3, " of the"]
+    alone = [PieceCoder(model_bytes(), 0.5, 1).encode(t, k) for k, t in enumerate(texts)]
+    together = PieceCoder(model_bytes(), 0.5, 1)
+    for _ in range(2):
+        assert [x.tolist() for x in together.encode_all(texts, list(range(4)))] == alone
+
+
 # Pages made up for the test.
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p>one<p>two", "one\n\ntwo"), ("a <b>b</b>c<br>d", "a bc\nd"),
