@@ -6,14 +6,15 @@ has. Items are partitioned by size, and each gets a MinHash sketch of its
 smallest shingle hashes, as many as its partition needs: more than an item of
 that size can miss in a document that holds 80 % of it. Every such document
 therefore has a sketched shingle. Pairs found that way are confirmed on full
-shingle sets.
+shingle sets. Items too short for a shingle are looked up among the documents'
+runs of as many words.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.llm.words import NOT_ALNUM_RUN, split_words, text_keys, text_or_empty, window_hashes
@@ -24,13 +25,17 @@ CONTAINMENT = 0.8
 BROADCAST_ROWS = 2_000_000  # 32 MB of hashes and ids at a time
 
 
+def _words() -> Column:
+    return split_words(F.lower(text_or_empty()), NOT_ALNUM_RUN)
+
+
 def shingled(df: DataFrame, out: str = "shingles") -> DataFrame:
     """Replace ``text`` by the hashes of its five-word shingles.
 
     Words are runs of letters and digits, lower-cased. A text of one to four
     words is one shingle; NULL and empty texts have none.
     """
-    words = df.withColumn("_words", split_words(F.lower(text_or_empty()), NOT_ALNUM_RUN)).drop("text")
+    words = df.withColumn("_words", _words()).drop("text")
     return window_hashes(words, "_words", WIDTH, out).drop("_words")
 
 
@@ -48,16 +53,32 @@ def sketched_items(items: DataFrame, containment: float = CONTAINMENT) -> DataFr
                        F.slice(draws, F.lit(1), length)["shingle"].alias("sketch"))
 
 
+def _short_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """doc_id, check and item_id where an item of fewer than WIDTH words stands in a text."""
+    items = items.select("item_id", _words().alias("_words")).where(F.size("_words").between(1, WIDTH - 1))
+    texts = texts.select("doc_id", "check", _words().alias("_words"))
+    found = None
+    for (n,) in items.select(F.size("_words")).distinct().collect():
+        known, runs = (window_hashes(df, "_words", n, "_runs", short_as_one=False)
+                       .withColumn("run", F.explode(F.array_distinct("_runs")))
+                       for df in (items.where(F.size("_words") == n), texts))
+        hits = runs.select("doc_id", "check", "run").join(known.select("item_id", "run"), "run").drop("run")
+        found = hits if found is None else found.unionByName(hits)
+    return found
+
+
 def contained_items(docs: DataFrame, items: DataFrame,
                     containment: float = CONTAINMENT) -> DataFrame:
     """doc_id, check, item_id, n_shingles, n_found and containment of each pair.
 
     A pair is returned if the document has at least the share ``containment``
     of the item's distinct shingles. ``docs`` needs doc_id and text, ``items``
-    item_id and text. Items without words match nothing. A repeated item
+    item_id and text. An item of one to four words is one shingle, found wherever
+    its words follow each other. Items without words match nothing. A repeated item
     matches under each of its ids; repeated rows give one pair.
     """
-    items = sketched_items(items, containment).checkpoint()
+    short = _short_items(docs.select(*text_keys(), "text"), items)
+    items = sketched_items(items.where(F.size(_words()) >= WIDTH), containment).checkpoint()
     lookup = items.select("item_id", F.explode("sketch").alias("shingle"))
     texts = docs.select(*text_keys(), "text")
     rolling = shingled(texts).select("doc_id", "check", F.explode_outer("shingles").alias("shingle"))
@@ -76,9 +97,11 @@ def contained_items(docs: DataFrame, items: DataFrame,
                      F.explode("_items").alias("item_id"))
              .join(items.select("item_id", "shingles"), "item_id"))
     n_found = F.size(F.array_intersect("shingles", "_doc"))
-    return (pairs.select("doc_id", "check", "item_id", F.size("shingles").alias("n_shingles"),
-                         n_found.alias("n_found"))
-            .withColumn("containment", F.col("n_found") / F.col("n_shingles"))
+    counted = pairs.select("doc_id", "check", "item_id", F.size("shingles").alias("n_shingles"),
+                           n_found.alias("n_found"))
+    if short is not None:
+        counted = counted.unionByName(short.select("*", F.lit(1).alias("n_shingles"), F.lit(1).alias("n_found")))
+    return (counted.withColumn("containment", F.col("n_found") / F.col("n_shingles"))
             .where(F.col("containment") >= containment).distinct())
 
 

@@ -128,6 +128,16 @@ def test_contained_items(spark):
     assert found == expected | {(6, 11): (1, 1)}
 
 
+def test_short_items_inside_long_documents(spark):
+    docs = spark.createDataFrame([(1, "so " * 50 + "Blue, whale" + " end" * 50), (2, "whale blue " * 9),
+                                  (3, "the old blue whale sings"), (4, "whale")], "doc_id long, text string")
+    items = spark.createDataFrame([(10, "blue whale"), (11, "Whale!"), (12, "old blue whale sings"), (13, "")],
+                                  "item_id long, text string")
+    found = Counter((r["doc_id"], r["item_id"], r["containment"]) for r in contained_items(docs, items).collect())
+    assert found == Counter((d, i, 1.0) for d, i in (
+        (1, 10), (2, 10), (3, 10), (1, 11), (2, 11), (3, 11), (4, 11), (3, 12)))
+
+
 def test_empty_tables(spark, empty_dir):
     from acuity.llm.decontamination import contaminated_documents
     for report in (judge_documents, near_duplicate_report, repeated_string_report, license_report,
