@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -83,3 +84,72 @@ def license_places(text: str | None) -> tuple:
                 labels.add(label)
     return (len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(labels)))
+
+
+def spelling_words(docs: list[tuple]) -> Counter:
+    """Counts of words of 7 letters or more that occur twice, after the made-up typing errors."""
+    seen: Counter = Counter()
+    for i, text in docs:
+        for run in re.findall(r"[A-Za-zÀ-ÿ]+", text or ""):
+            run = run.translate(LOWER)
+            h = zlib.crc32(f"{i}:{run}".encode())
+            at = h % len(run) if h % 31 == 0 else len(run)
+            seen[run[:at] + run[at + 1:]] += 1
+    return Counter({w: n for w, n in seen.items() if n > 1 and len(w) > 6})
+
+
+def spelling_table(counts: Counter) -> dict:
+    """word -> (form, root, n, near words, count of the form)."""
+    near: dict = {w: set() for w in counts}
+    masks: dict = {}
+    for word in counts:
+        for i in range(len(word)):
+            masks.setdefault((word[:i], word[i + 1:]), []).append(word)
+            shorter = word[:i] + word[i + 1:]
+            if shorter in counts:
+                near[word].add(shorter)
+                near[shorter].add(word)
+    for group in masks.values():
+        for word in group:
+            near[word].update(x for x in group if x != word)
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda x: (-counts[x], x), default=None)
+        forms[word] = best if best and counts[best] >= 10 * counts[word] else None
+    out = {}
+    for word, form in forms.items():
+        root = word
+        while forms[root]:
+            root = forms[root]
+        out[word] = (form, root, counts[word], len(near[word]), counts[form] if form else None)
+    return out
+
+
+def aligned_tokens(docs: list[tuple], encode_a, bytes_a, encode_b, bytes_b) -> dict:
+    """doc_id -> the eight figures of two tokenizations, byte by byte."""
+    links, figures = {}, {}
+    for i, text in docs:
+        raw = (" " + text).encode() if text else b""
+        sides = [(encode_a(" " + text), bytes_a), (encode_b(text), bytes_b)] if text else []
+        if not text or any(b"".join(map(spell, ids)) != raw for ids, spell in sides):
+            links[i], figures[i] = [], (0, 0, 0, "")
+            continue
+        owners, ends = [], []
+        for ids, spell in sides:
+            owner = [k for k, t in enumerate(ids) for _ in spell(t)]
+            owners.append(owner)
+            ends.append({p + 1 for p in range(len(raw)) if p + 1 == len(raw) or owner[p + 1] != owner[p]})
+        a, b = sides[0][0], sides[1][0]
+        links[i] = [(a[x], b[y]) for x, y in dict.fromkeys(zip(*owners))]
+        groups, start = [], 0
+        for end in sorted(ends[0] & ends[1]):
+            groups.append("|".join(",".join(str(ids[k]) for k in dict.fromkeys(owner[start:end]))
+                                   for ids, owner in zip((a, b), owners)))
+            start = end
+        figures[i] = (len(a), len(b), len(groups), hashlib.sha256(";".join(groups).encode()).hexdigest())
+    held = Counter(pair for found in links.values() for pair in set(found))
+    top: dict = {}
+    for (a, _), n in held.items():
+        top[a] = max(n, top.get(a, 0))
+    return {i: (*figures[i][:3], len(found), sum(held[p] == top[p[0]] for p in found),
+                sum(held[p] for p in found), figures[i][3]) for i, found in links.items()}
