@@ -79,6 +79,28 @@ def ambiguity_summary(visits: DataFrame, text_col: str = TEXT_COL,
     )).alias("r")).select("r.*")
 
 
+def lookup_reliability(visits: DataFrame, text_col: str = TEXT_COL,
+                       label_col: str = LABEL_COL) -> DataFrame:
+    """How often the other visits with the same text foretell a visit's level.
+
+    ``(support, n_visits, n_correct, accuracy)`` by the number of other visits.
+    Visits whose others disagree are left out. Counts per text are enough: if a
+    text has one level, every visit is foretold rightly; if it has two, only a
+    visit that is alone with its level has others that agree, and they are wrong.
+    """
+    n = F.col("n")
+    per_text = (visits.where(F.col(text_col).isNotNull())
+                .groupBy(text_col, label_col).agg(F.count(F.lit(1)).alias("n"))
+                .groupBy(text_col).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("levels"),
+                                       F.count_if(n == 1).alias("alone")))
+    tested = F.when(F.col("levels") == 1, n).when(F.col("levels") == 2, F.col("alone")).otherwise(0)
+    correct = F.when(F.col("levels") == 1, n).otherwise(0)
+    return (per_text.where((n > 1) & (tested > 0))
+            .groupBy((n - 1).alias("support"))
+            .agg(F.sum(tested).alias("n_visits"), F.sum(correct).alias("n_correct"))
+            .withColumn("accuracy", F.col("n_correct") / F.col("n_visits")))
+
+
 def ambiguous_texts(visits: DataFrame, text_col: str = TEXT_COL,
                     label_col: str = LABEL_COL) -> DataFrame:
     """The set of ambiguous texts, one column."""

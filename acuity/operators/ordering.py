@@ -7,6 +7,7 @@ here keep the work spread out:
 * ``ordered_row_number`` range-partitions by the ordering keys, numbers rows
   inside each partition and adds each partition's offset, taken from a table
   of per-partition counts (as many rows as partitions).
+* ``running`` gives sums or maxima of all rows up to each row, in the same way.
 * ``top_k_per_group`` keeps the first k rows of each group in two steps: per
   (group, hash bucket) first, then per group over at most k rows per bucket.
 """
@@ -50,6 +51,31 @@ def ordered_row_number(df: DataFrame, order_cols: list[Column], name: str = "row
             .drop("_pid", "_local", "_offset"))
 
 
+def running(df: DataFrame, group_cols: list[str], order_cols: list[str], values: list[str],
+            how: str = "sum") -> DataFrame:
+    """``df`` with each of ``values`` replaced by its sum (or ``how="max"``) over
+    the rows of its group up to this one.
+
+    Rows are dealt by range, so a large group is spread over many tasks. Each
+    range starts from what the earlier ranges of its group add up to. The order
+    must have no ties within a group. NULL values are passed over.
+    """
+    total = {"sum": F.sum, "max": F.max}[how]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, as other ranges could be drawn in a second pass.
+    ranged = cut_lineage(df.repartitionByRange(n, *group_cols, *order_cols)
+                         .withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy(*group_cols, "_range").agg(*[total(v).alias(f"_{v}") for v in values])
+    starts = ends.select(*group_cols, "_range", *[total(f"_{v}").over(earlier).alias(f"_{v}") for v in values])
+    inside = (Window.partitionBy(*group_cols, "_range").orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = ranged.withColumns({v: total(v).over(inside) for v in values}).join(starts, [*group_cols, "_range"])
+    merged = {v: F.greatest(v, f"_{v}") if how == "max" else
+              F.coalesce(F.col(v) + F.col(f"_{v}"), F.col(v), F.col(f"_{v}")) for v in values}
+    return both.withColumns(merged).select(*df.columns)
+
+
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int,
                     rank_col: str = "rank", salt_col: Column | None = None,
                     buckets: int = 64) -> DataFrame:

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.operators.ordering import ordered_row_number, previous_value
-from acuity.session import with_one_row
+from acuity.operators.ordering import ordered_row_number, previous_value, running
+from acuity.session import cut_lineage, with_one_row
 
 TIMESTAMP_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d$"
 CV_RUN = "cv_run"
+KEEP, REVERT, PENDING = "keep", "revert", "pending_keep_or_revert"
 
 
 def parse_run_time(col: str = "timestamp"):
@@ -66,6 +67,34 @@ def run_history(log: DataFrame) -> DataFrame:
             .drop("_prev", "_best"))
 
 
+def settled_runs(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decide every pending run, and write the decisions into the log.
+
+    A pending run is kept if its score beats every run kept before it. A
+    pending run that does not is no better than these, so the best run kept
+    before is the best that was kept or pending, and one running maximum
+    settles all runs. Returns the runs (``run_num``, ``ts``, ``cv_score``,
+    ``status``, ``best_before``, ``decision``) and the log's lines in their
+    order, with decisions in place of pending run statuses.
+    """
+    lines = cut_lineage(log.withColumn("_line", F.monotonically_increasing_id()))
+    runs = cv_runs(lines).select(parse_run_time("timestamp").alias("ts"), "cv_score", "cv_std",
+                                 fold_count().alias("n_folds"), "status", "_line")
+    # Of equal lines, the first in the log is the first run.
+    numbered = cut_lineage(ordered_row_number(runs, [*run_order(), F.col("_line")], "run_num"))
+    score = F.when(~F.isnan("cv_score"), F.col("cv_score"))
+    stands = numbered.select("run_num", F.when(F.col("status").isin(KEEP, PENDING), score).alias("_best"))
+    before = running(stands, [], ["run_num"], ["_best"], "max") \
+        .select((F.col("run_num") + 1).alias("run_num"), F.col("_best").alias("best_before"))
+    beats = score.isNotNull() & (F.col("best_before").isNull() | (score > F.col("best_before")))
+    settled = cut_lineage(numbered.join(before, "run_num", "left").withColumn(
+        "decision", F.when(F.col("status") != PENDING, F.col("status")).when(F.col("status").isNull(), None)
+        .when(beats, KEEP).otherwise(REVERT)))
+    decided = lines.join(settled.select("_line", "decision"), "_line", "left").orderBy("_line")
+    return (settled.select("run_num", "ts", "cv_score", "status", "best_before", "decision"),
+            decided.withColumn("status", F.coalesce("decision", "status")).select(*log.columns))
+
+
 def last_runs(log: DataFrame, n: int) -> DataFrame:
     """The last ``n`` runs in run order (a distributed top-n), last first."""
     runs = cv_runs(log).select(

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from acuity.config import ID_COL, LABEL_COL, TEXT_COL
 from acuity.operators import lookup as lk
 from acuity.operators.complaints import complaint_variants, latest_complaints
+from acuity.operators.text_match import best_matches
 from acuity.plans.common import COMPLAINT_CTE, test_with_text, train_with_text
+from acuity.session import cut_lineage
 from acuity.sources.tables import TriageTables
 
 
@@ -217,3 +219,59 @@ COMPLAINT_SEARCH_SQL = COMPLAINT_CTE + """
 SELECT patient_id, triage_acuity, chief_complaint_raw FROM train
 WHERE regexp_matches(chief_complaint_raw, 'headache', 'i')
 """
+
+
+def lookup_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the lookup on visits it has not seen, by supporting visits."""
+    return lk.lookup_reliability(train_with_text(spark, data_dir))
+
+
+LOOKUP_RELIABILITY_SQL = COMPLAINT_CTE + """,
+judged AS (
+  SELECT a.patient_id, any_value(a.triage_acuity) AS own, count(*) AS support,
+         min(b.triage_acuity) AS answer, max(b.triage_acuity) AS other
+  FROM train a JOIN train b ON a.chief_complaint_raw = b.chief_complaint_raw AND a.patient_id <> b.patient_id
+  GROUP BY a.patient_id)
+SELECT support, count(*) AS n_visits, count(*) FILTER (WHERE own = answer) AS n_correct,
+       count(*) FILTER (WHERE own = answer) / count(*) AS accuracy
+FROM judged WHERE answer = other GROUP BY support
+"""
+
+
+def unseen_complaint_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar complaint with one known level, for each test complaint not seen in training.
+
+    A complaint that shares no term with any has similarity 0 and no match.
+    """
+    train = cut_lineage(train_with_text(spark, data_dir).select(TEXT_COL, LABEL_COL))
+    unseen = cut_lineage(test_with_text(spark, data_dir).where(F.col(TEXT_COL).isNotNull())
+                         .groupBy(TEXT_COL).agg(F.count(F.lit(1)).alias("n_visits"))
+                         .join(train.select(TEXT_COL).distinct(), TEXT_COL, "left_anti"))
+    known = cut_lineage(lk.lookup_fit(train).select(TEXT_COL, "label"))
+    labels = known.select(F.col(TEXT_COL).alias("match_text"), "label")
+    return (unseen.join(best_matches(unseen, known, TEXT_COL), TEXT_COL, "left")
+            .join(labels, "match_text", "left")
+            .select(TEXT_COL, "n_visits", "match_text",
+                    F.coalesce("similarity", F.lit(0.0)).alias("similarity"), "label"))
+
+
+UNSEEN_COMPLAINT_MATCH_SQL = COMPLAINT_CTE + r""",
+unseen AS (
+  SELECT chief_complaint_raw AS text, count(*) AS n_visits FROM test
+  WHERE chief_complaint_raw IS NOT NULL AND chief_complaint_raw NOT IN (SELECT chief_complaint_raw FROM card)
+  GROUP BY 1),
+texts AS (SELECT text FROM unseen UNION SELECT chief_complaint_raw FROM card WHERE n_labels = 1),
+toks AS (SELECT text, regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}') AS t FROM texts),
+terms AS (SELECT text, list_distinct(t || list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS t FROM toks),
+pairs AS (
+  SELECT u.text, k.text AS match_text, len(list_intersect(u.t, k.t)) AS common, len(u.t) + len(k.t) AS total
+  FROM terms u JOIN terms k ON list_has_any(u.t, k.t)
+  WHERE u.text IN (SELECT text FROM unseen) AND k.text NOT IN (SELECT text FROM unseen)),
+ranked AS (
+  SELECT *, common / (total - common) AS similarity,
+         row_number() OVER (PARTITION BY text ORDER BY common / (total - common) DESC, match_text) AS r
+  FROM pairs)
+SELECT u.text, u.n_visits, match_text, coalesce(similarity, 0.0), label
+FROM unseen u LEFT JOIN (SELECT * FROM ranked WHERE r = 1) USING (text)
+LEFT JOIN card ON match_text = chief_complaint_raw
+"""

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acuity.config import ID_COL, LABEL_COL, TEXT_COL, VITAL_COLS
+from acuity.config import CATEGORY_COLS, ID_COL, LABEL_COL, NUMERIC_COLS, TEXT_COL, VITAL_COLS
 from acuity.operators import lookup as lk
 from acuity.operators import profile as pf
+from acuity.operators.drift import drift
 from acuity.plans.common import COMPLAINT_CTE, train_with_text
 from acuity.session import work_path
 from acuity.sources.tables import TriageTables
@@ -196,3 +197,38 @@ TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
     f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS n_columns"
     for t in ["visits_train", "visits_test", "chief_complaints", "patient_history"])
+
+
+def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input in the test visits has moved from the training visits."""
+    t = TriageTables(spark, data_dir)
+    moved = drift(t.train, t.test, [*VITAL_COLS, *NUMERIC_COLS], CATEGORY_COLS)
+    return moved.withColumnsRenamed({"n_old": "n_train", "n_new": "n_test"})
+
+
+def _drift_sql() -> str:
+    tables = [("visits_train", 1), ("visits_test", 0)]
+    numbers = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS v, {old} AS old FROM {t} "
+        f"WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in [*VITAL_COLS, *NUMERIC_COLS] for t, old in tables)
+    names = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS v, {old} AS old FROM {t} "
+        f"WHERE {c} IS NOT NULL AND {c} NOT IN ('', 'NA', 'None')" for c in CATEGORY_COLS for t, old in tables)
+    return f"""
+WITH numbers AS ({numbers}), names AS ({names}),
+n AS (SELECT column_name, v, sum(old) AS a, sum(1 - old) AS b FROM numbers GROUP BY ALL),
+c AS (SELECT column_name, v, sum(old) AS a, sum(1 - old) AS b FROM names GROUP BY ALL),
+steps AS (
+  SELECT column_name, a, b,
+         sum(a) OVER (PARTITION BY column_name ORDER BY v) / sum(a) OVER (PARTITION BY column_name) AS x,
+         sum(b) OVER (PARTITION BY column_name ORDER BY v) / sum(b) OVER (PARTITION BY column_name) AS y FROM n),
+shares AS (
+  SELECT column_name, a, b, a / sum(a) OVER (PARTITION BY column_name) AS x,
+         b / sum(b) OVER (PARTITION BY column_name) AS y FROM c)
+SELECT column_name, 'numeric' AS kind, CAST(sum(a) AS BIGINT), CAST(sum(b) AS BIGINT), max(abs(x - y)) FROM steps GROUP BY 1
+UNION ALL
+SELECT column_name, 'category', CAST(sum(a) AS BIGINT), CAST(sum(b) AS BIGINT), sum(abs(x - y)) / 2 FROM shares GROUP BY 1
+"""
+
+
+TRAIN_TEST_DRIFT_SQL = _drift_sql()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity.operators import runs as rn
+from acuity.session import work_path
 from acuity.sources.run_log import RUN_LOG_SCHEMA
 from acuity.sources.tables import RUN_LOG, TriageTables, table_path
 
@@ -135,3 +136,27 @@ SELECT *, coalesce(cv_score IS NOT NULL AND cv_std IS NOT NULL
                    AND abs(cv_std - std_score) <= 0.0000015, false) AS consistent
 FROM r
 """
+
+
+def run_decisions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Settle every pending run as keep or revert, by the best run kept before it.
+
+    The whole log is written anew as JSON lines to ``output_path``, a new folder.
+    """
+    runs, log = rn.settled_runs(_log(spark, data_dir))
+    log.write.option("ignoreNullFields", False).json(output_path or work_path(spark, "settled-run-log"))
+    return runs
+
+
+RUN_DECISIONS_SQL = _RUNS_CTE + """,
+judged AS (
+  SELECT *, max(cv_score) FILTER (WHERE NOT isnan(cv_score) AND status IN ('keep', 'pending_keep_or_revert'))
+              OVER (ORDER BY run_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before
+  FROM numbered)
+SELECT run_num, ts, cv_score, status, best_before,
+       CASE WHEN status <> 'pending_keep_or_revert' THEN status
+            WHEN cv_score IS NOT NULL AND NOT isnan(cv_score)
+                 AND (best_before IS NULL OR cv_score > best_before) THEN 'keep'
+            ELSE 'revert' END AS decision
+FROM judged
+"""
