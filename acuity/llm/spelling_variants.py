@@ -5,13 +5,17 @@ rare to common over the whole dictionary, and its first three are its prefix.
 One edit can spoil at most one of two bigrams that do not overlap. So two such
 bigrams of the prefix, the pivots, are enough: if two words are one edit apart,
 a pivot of the word whose prefix ends earlier stands in the other one's prefix,
-at the same place or one place off. A join on pivot, place and word length
-finds these pairs, and the edit distance confirms them.
+at the same place or one place off. The edit lies on one side of that pivot, so
+all letters on the other side are equal as well. A join on the pivot with these
+letters and on word length finds the pairs. One edit leaves the first or the
+last three letters as they are, which rules out most of the false ones, and the
+edit distance confirms the rest.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from acuity.llm.storage import saved
 from acuity.llm.words import text_or_empty
+from acuity.session import spread
 from acuity.sources.tables import read_table
 
 MIN_LENGTH = 7
@@ -30,8 +35,7 @@ FORM_RATIO = 10
 LONG_RUN = rf"[A-Za-zÀ-ÿ]{{{MIN_LENGTH},}}"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX = 3  # bigrams that one edit cannot all spoil, as at most two of them overlap it
-# What one edit does to a word's length, and to the place of a bigram it leaves whole.
-SHIFTS = [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]
+SIGNATURE = ["word", "n", "head", "tail", "last", "pivot", "length", "part"]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -79,42 +83,58 @@ def prefix_and_pivots(word: str, order: dict[str, tuple[int, int]]) -> tuple[lis
     return prefix, pivots
 
 
+def _packed(letters: str) -> int:
+    """Up to three letters as one number."""
+    return sum(ord(c) << 21 * k for k, c in enumerate(letters))
+
+
+def _sides(word: str) -> list[tuple[int, int]]:
+    """For each bigram, checksums of the letters up to its end and from its start, marked by side."""
+    up, down = [0], [0]
+    for a, b in zip(word, reversed(word)):
+        up.append(zlib.crc32(a.encode(), up[-1]))
+        down.append(zlib.crc32(b.encode(), down[-1]))
+    return [(2 * up[k + 2], 2 * down[len(word) - k] + 1) for k in range(len(word) - 1)]
+
+
 def _signatures(order: dict[str, tuple[int, int]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
                 prefix, pivots = prefix_and_pivots(word, order)
-                last = max(prefix)[0]
-                rows += [(word, n, last, False, rank, len(word), place) for rank, _, _, place in prefix]
-                rows += [(word, n, last, True, rank, len(word) + longer, place + shift)
-                         for rank, _, _, place in pivots for longer, shift in SHIFTS]
+                own = (word, n, _packed(word[:3]), _packed(word[-3:]), max(prefix)[0])
+                sides, size = _sides(word), len(word)
+                rows += [(*own, False, size, side) for _, _, _, k in prefix for side in sides[k]]
+                rows += [(*own, True, size + longer, side)
+                         for _, _, _, k in pivots for side in sides[k] for longer in (-1, 0, 1)]
             if rows:
-                columns = ["word", "n", "last", "pivot", "gram", "length", "place"]
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], columns)
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], SIGNATURE)
     return run
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs ``word``, ``near``, with their counts, of words one edit apart, in both directions.
 
-    ``words`` has ``word`` (distinct, of at least four code points) and ``n``.
+    ``words`` has ``word`` (distinct, of at least six code points) and ``n``.
     """
     # There are at most as many bigrams as pairs of letters, 8,100, however large the dictionary is.
     pairs = F.transform(F.sequence(F.lit(1), F.char_length("word") - 1),
                         lambda i: F.col("word").substr(i, F.lit(2)))
     counts = words.select(F.explode(pairs).alias("gram")).groupBy("gram").count().collect()
     order = {gram: (rank, n) for rank, (n, gram) in enumerate(sorted((n, gram) for gram, n in counts))}
-    signed = words.select("word", "n").mapInArrow(
-        _signatures(order), "word string, n long, last long, pivot boolean, gram long, length long, place long")
-    key = ["gram", "length", "place"]
+    kinds = {"word": "string", "pivot": "boolean"}
+    signed = spread(words.select("word", "n")).mapInArrow(
+        _signatures(order), ", ".join(f"{name} {kinds.get(name, 'long')}" for name in SIGNATURE))
     pivots = signed.where("pivot").drop("pivot")
     prefixes = signed.where("not pivot").select(
-        *key, F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
+        "length", "part", *[F.col(c).alias(f"near_{c}") for c in ("word", "n", "head", "tail", "last")])
     # Each pair is found from the word whose prefix ends earlier; of two equal ends, from the smaller word.
-    earlier = F.struct("last", "word") < F.struct(F.col("near_last").alias("last"), F.col("near").alias("word"))
-    found = (pivots.join(prefixes, key).where(earlier & (F.levenshtein("word", "near", 1) == 1))
-             .select("word", "n", "near", "near_n").distinct())
+    found = (pivots.join(prefixes, ["length", "part"])
+             .where("head = near_head or tail = near_tail")
+             .where("last < near_last or (last = near_last and word < near_word)")
+             .where(F.levenshtein("word", "near_word", 1) == 1)
+             .select("word", "n", F.col("near_word").alias("near"), "near_n").distinct())
     both = F.array(F.struct("word", "n", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"),
                             F.col("word").alias("near"), F.col("n").alias("near_n")))
