@@ -8,8 +8,8 @@ a pivot of the word whose prefix ends earlier stands in the other one's prefix,
 at the same place or one place off. The edit lies on one side of that pivot, so
 all letters on the other side are equal as well. A join on the pivot with these
 letters and on word length finds the pairs. One edit leaves the first or the
-last three letters as they are, which rules out most of the false ones, and the
-edit distance confirms the rest.
+last three letters as they are and changes the set of letters by two at most.
+This rules out most of the false pairs, and the edit distance confirms the rest.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ FORM_RATIO = 10
 LONG_RUN = rf"[A-Za-zÀ-ÿ]{{{MIN_LENGTH},}}"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX = 3  # bigrams that one edit cannot all spoil, as at most two of them overlap it
-SIGNATURE = ["word", "n", "head", "tail", "last", "pivot", "length", "part"]
+SIGNATURE = ["word", "n", "head", "tail", "letters", "last", "pivot", "length", "part"]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -88,6 +88,14 @@ def _packed(letters: str) -> int:
     return sum(ord(c) << 21 * k for k, c in enumerate(letters))
 
 
+def _letter_set(word: str) -> int:
+    """A bit for each letter that occurs; letters may share one."""
+    bits = 0
+    for c in set(word):
+        bits |= 1 << ord(c) % 63
+    return bits
+
+
 def _sides(word: str) -> list[tuple[int, int]]:
     """For each bigram, checksums of the letters up to its end and from its start, marked by side."""
     up, down = [0], [0]
@@ -103,7 +111,7 @@ def _signatures(order: dict[str, tuple[int, int]]):
             rows = []
             for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
                 prefix, pivots = prefix_and_pivots(word, order)
-                own = (word, n, _packed(word[:3]), _packed(word[-3:]), max(prefix)[0])
+                own = (word, n, _packed(word[:3]), _packed(word[-3:]), _letter_set(word), max(prefix)[0])
                 sides, size = _sides(word), len(word)
                 rows += [(*own, False, size, side) for _, _, _, k in prefix for side in sides[k]]
                 rows += [(*own, True, size + longer, side)
@@ -128,10 +136,11 @@ def near_words(words: DataFrame) -> DataFrame:
         _signatures(order), ", ".join(f"{name} {kinds.get(name, 'long')}" for name in SIGNATURE))
     pivots = signed.where("pivot").drop("pivot")
     prefixes = signed.where("not pivot").select(
-        "length", "part", *[F.col(c).alias(f"near_{c}") for c in ("word", "n", "head", "tail", "last")])
+        "length", "part", *[F.col(c).alias(f"near_{c}") for c in ("word", "n", "head", "tail", "letters", "last")])
     # Each pair is found from the word whose prefix ends earlier; of two equal ends, from the smaller word.
     found = (pivots.join(prefixes, ["length", "part"])
              .where("head = near_head or tail = near_tail")
+             .where("bit_count(letters ^ near_letters) <= 2")
              .where("last < near_last or (last = near_last and word < near_word)")
              .where(F.levenshtein("word", "near_word", 1) == 1)
              .select("word", "n", F.col("near_word").alias("near"), "near_n").distinct())
