@@ -32,7 +32,7 @@ FILTERS = 16  # of each width
 TILE = 256  # windows worked on together
 TRAIN_TILE = 64
 UNKNOWN = "und"
-TRAIN_TEXTS = 1500  # per language, at most
+TRAIN_TEXTS = 1000  # per language, at most; Spark cuts groups of up to 1,000 before it shuffles them
 TRAIN_WINDOWS = 3  # per text
 
 
