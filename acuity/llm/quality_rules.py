@@ -122,16 +122,18 @@ def fit_label_model(patterns: list[tuple[tuple[int, ...], int]], n_rules: int,
     """EM over the counts of vote patterns.
 
     Votes alone cannot tell a kind of junk that one rule sees from mistakes of
-    that rule on good documents. The prior decides: bad votes on good documents
-    are rare, and a kind of junk is what its own rule votes against. Both have
-    the weight of as many documents as there are; the rest is learnt. No
-    patterns (an empty table) leave the prior.
+    that rule on good documents. A prior decides there: bad votes on good
+    documents are rare, which counts as much as a tenth of all documents, and a
+    kind of junk is what its own rule votes against, which counts as much as a
+    thousandth. So the votes of the documents set how often a rule is wrong, and
+    a document stays if junk of its kind would have more bad votes. No patterns
+    (an empty table) leave the prior.
     """
     total = sum(n for _, n in patterns)
     weak = max(1.0, 0.001 * total)
-    strong = max(1.0, float(total))
-    prior = [[(0.002, strong)] * n_rules] + [
-        [(0.95, strong) if r == k else (0.1, weak) for r in range(n_rules)] for k in range(n_rules)]
+    strong = max(1.0, 0.1 * total)
+    prior = [[(0.005, strong)] * n_rules] + [
+        [(0.95 if r == k else 0.3, weak) for r in range(n_rules)] for k in range(n_rules)]
     # A pattern starts as good, or as the junk of the rules that vote bad.
     belief = []
     for votes, _ in patterns:

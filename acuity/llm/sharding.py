@@ -1,11 +1,14 @@
 """Shards drawn through a weighted hash tree of regions, racks and shards.
 
-A document descends the tree. At each level every child draws a hash of
-(document id, child name), turned into a score that favours heavier children,
-and the highest score wins. A child's draw depends on nothing but the id and
-its own name and weight, so a changed weight moves documents only into or out
-of the subtree where it changed. A shard added in a subtree of its own takes
-documents and moves none between the others.
+Every shard draws a hash of (document id, shard name), turned into a score that
+favours heavier shards. A rack's draw is the highest of its shards' draws, and a
+region's the highest of its racks'. Such a maximum is distributed like one draw
+with the summed weight. A document descends the tree and takes the child with
+the highest draw at each level.
+
+A draw depends on nothing but the id and what lies below the node. So a changed
+weight moves documents only into or out of the shard where it changed, and an
+added shard, wherever it stands, moves none between the others.
 """
 
 from __future__ import annotations
@@ -33,44 +36,37 @@ class Node:
         return sum(c.weight for c in self.children) if self.children else self.own_weight
 
 
-def even_tree(shards: int, racks_per_region: int = 2, shards_per_rack: int = 2,
-              grown: int = 0) -> Node:
-    """A tree of equal shards; each of the ``grown`` shards gets its own region."""
+def even_tree(shards: int, racks_per_region: int = 2, shards_per_rack: int = 2) -> Node:
+    """A tree of equal shards, filled rack by rack. It depends on the number of shards alone."""
     leaves = [Node(f"shard{i}", shard=i) for i in range(shards)]
 
     def groups(nodes: list[Node], size: int, level: str) -> list[Node]:
         return [Node(f"{level}{i // size}", tuple(nodes[i:i + size]))
                 for i in range(0, len(nodes), size)]
 
-    regions = groups(groups(leaves, shards_per_rack, "rack"), racks_per_region, "region")
-    for i in range(shards, shards + grown):
-        rack = Node(f"grown-rack{i}", (Node(f"shard{i}", shard=i),))
-        regions.append(Node(f"grown-region{i}", (rack,)))
-    return Node("root", tuple(regions))
+    return Node("root", tuple(groups(groups(leaves, shards_per_rack, "rack"), racks_per_region, "region")))
 
 
-def _draw(key: Column, child: Node) -> Column:
-    """Minus an exponential variable with the child's weight as its rate."""
-    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(child.name)), 11)
+def _draw(key: Column, leaf: Node) -> Column:
+    """Minus an exponential variable with the leaf's weight as its rate."""
+    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(leaf.name)), 11)
     uniform = (bits.cast("double") + 0.5) / float(1 << 53)
-    return F.log(uniform) / F.lit(float(child.weight))
+    return F.log(uniform) / F.lit(float(leaf.own_weight))
 
 
-def tree_shard(key: Column, node: Node) -> Column:
-    """The shard that ``key`` reaches from ``node``. Children of weight 0 get nothing."""
+def _best(key: Column, node: Node) -> Column:
+    """The draw of ``node`` for ``key`` and the shard it comes from."""
     if not node.children:
-        return F.lit(node.shard)
+        return F.struct(_draw(key, node).alias("draw"), F.lit(node.shard).alias("shard"))
     live = [c for c in node.children if c.weight > 0]
     if not live:
         raise ValueError(f"{node.name} has no child with a positive weight")
-    if len(live) == 1:
-        return tree_shard(key, live[0])
-    draws = [_draw(key, c) for c in live]
-    best = F.greatest(*draws)
-    out = tree_shard(key, live[-1])
-    for child, draw in zip(reversed(live[:-1]), reversed(draws[:-1])):
-        out = F.when(draw == best, tree_shard(key, child)).otherwise(out)
-    return out
+    return F.array_max(F.array(*[_best(key, c) for c in live]))
+
+
+def tree_shard(key: Column, node: Node) -> Column:
+    """The shard that ``key`` reaches from ``node``. Children of weight 0 get nothing."""
+    return _best(key, node)["shard"]
 
 
 def assign_shards(docs: DataFrame, tree: Node, id_col: str = "doc_id",
@@ -111,6 +107,6 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"))
     placed = assign_shards(docs, even_tree(shards))
-    placed = assign_shards(placed, even_tree(shards, grown=1), shard_col="grown_shard")
+    placed = assign_shards(placed, even_tree(shards + 1), shard_col="grown_shard")
     return number_slots(placed, "shard", ["doc_id", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

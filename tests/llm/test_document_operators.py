@@ -11,7 +11,7 @@ from acuity.llm.licenses import license_report
 from acuity.llm.near_dedup import near_duplicate_report
 from acuity.llm.quality_rules import fit_label_model, judge_documents
 from acuity.llm.repeated_strings import repeated_string_report
-from acuity.llm.sharding import assign_shards, even_tree, shard_documents
+from acuity.llm.sharding import Node, assign_shards, even_tree, shard_documents
 from plain import (license_places, near_components, quality_figures, without_repeats)
 
 
@@ -49,6 +49,19 @@ def test_label_model_weighs_rules():
     assert good(1, 1, 1) > 0.9 > 0.1 > good(-1, -1, 1)
 
 
+def test_posterior_keeps_one_weak_bad_vote():
+    # Invented counts. Junk that rule 0 sees also has bad votes of rules 1 and 3; rule 2 sees its junk alone.
+    patterns = [((1, 1, 1, 1), 90_000), ((-1, -1, 1, -1), 3000), ((-1, 1, 1, 1), 150), ((1, 1, -1, 1), 6000)]
+    model = fit_label_model(patterns, 4)
+    good = {}
+    for votes, _ in patterns:
+        joint = [math.exp(s + sum(r[k][v > 0] for k, v in enumerate(votes)))
+                 for s, r in zip(model.log_share, model.log_vote)]
+        good[votes] = joint[0] / sum(joint)
+    assert good[1, 1, 1, 1] > 0.9 and good[-1, 1, 1, 1] > 0.5
+    assert good[-1, -1, 1, -1] < 0.1 and good[1, 1, -1, 1] < 0.5
+
+
 def test_near_duplicates(spark, corpus):
     path, docs = corpus
     got = by_id(near_duplicate_report(spark, path), "n_shingles", "component_id", "kept")
@@ -111,6 +124,30 @@ def test_shard_weights(spark):
     assert sorted(counts) == list(range(6)) and max(counts.values()) < 1.06 * min(counts.values())
 
 
+def test_an_added_shard_only_takes_rows(spark):
+    ids = spark.range(2000).withColumnRenamed("id", "doc_id")
+    for n in range(1, 21):
+        ids = assign_shards(ids, even_tree(n), shard_col=f"s{n}")
+    for r in ids.collect():
+        assert all(r[f"s{n + 1}"] in (r[f"s{n}"], n) for n in range(1, 20))
+
+
+def test_shard_tree_against_plain_draws(spark):
+    tree = Node("root", (Node("a", (Node("x", shard=0, own_weight=3.0), Node("y", shard=1))),
+                         Node("b", (Node("z", shard=2, own_weight=0.0),)), Node("c", shard=3, own_weight=4.0)))
+    leaves = {"x": (0, 3.0), "y": (1, 1.0), "c": (3, 4.0)}
+    ids = spark.range(8000).withColumnRenamed("id", "doc_id")
+    drawn = assign_shards(ids, tree).select("shard", *[
+        F.xxhash64(F.col("doc_id").cast("string"), F.lit(name)).alias(name) for name in leaves]).collect()
+    counts = Counter()
+    for r in drawn:
+        plain = {shard: math.log((((r[name] % 2**64) >> 11) + 0.5) / 2**53) / weight
+                 for name, (shard, weight) in leaves.items()}
+        assert r["shard"] == max(plain, key=plain.get)
+        counts[r["shard"]] += 1
+    assert abs(counts[0] - 3000) < 200 and abs(counts[1] - 1000) < 150 and counts[2] == 0
+
+
 def test_contained_items(spark):
     item = "the quick brown fox jumps over the lazy dog near a quiet river bank at dawn today"
     words = item.split()
