@@ -16,12 +16,14 @@ that table into the model's folder.
 from __future__ import annotations
 
 import json
-import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable,
                              DefaultParamsWriter, MLReadable, MLWritable)
@@ -102,29 +104,36 @@ class TriageFeatures(Estimator, _FeatureParams, DefaultParamsReadable, DefaultPa
 
 
 def term_vector_udf(vocabulary: list, size: int):
-    """Arrow-batched UDF: a document's terms array to its TF-IDF vector.
+    """Arrow UDF: the terms arrays of a whole batch to their TF-IDF vectors.
 
-    The terms come from the same JVM expression as the long-form weights;
-    the UDF only counts them, looks each up in the vocabulary (at most
-    ``maxFeatures`` entries, shipped once per task) and applies
+    The terms come from the same JVM expression as the long-form weights; the
+    UDF looks them all up in the vocabulary (at most ``maxFeatures`` entries,
+    shipped once per task), counts them per document and applies
     ``(1 + ln count) * idf`` with L2 normalisation. A document with no
     vocabulary term gets an all-zero vector. No shuffle or join is needed.
     """
-    lookup = {term: (index, idf) for term, index, idf in vocabulary}
-
-    def to_vector(doc_terms):
-        counts: dict[str, int] = {}
-        for t in doc_terms or ():
-            if t in lookup:
-                counts[t] = counts.get(t, 0) + 1
-        if not counts:
-            return SparseVector(size, [], [])
-        entries = sorted((lookup[t][0], (1.0 + math.log(c)) * lookup[t][1])
-                         for t, c in counts.items())
-        norm = math.sqrt(sum(w * w for _, w in entries))
-        return SparseVector(size, [i for i, _ in entries], [w / norm for _, w in entries])
-
-    return F.udf(to_vector, VectorUDT(), useArrow=True)
+    known = [term for term, _, _ in vocabulary]
+    places = np.array([place for _, place, _ in vocabulary], dtype=np.int64)
+    idf = np.zeros(size)
+    idf[places] = [weight for _, _, weight in vocabulary]
+
+    def to_vectors(documents: pa.Array) -> pa.Array:
+        found = pc.index_in(documents.flatten(), value_set=pa.array(known, pa.string()))
+        owner = pc.list_parent_indices(documents).to_numpy()
+        hit = found.is_valid().to_numpy(zero_copy_only=False)
+        place = places[found.fill_null(0).to_numpy()[hit]] if len(known) else np.empty(0, np.int64)
+        cells, counts = np.unique(owner[hit] * max(size, 1) + place, return_counts=True)
+        row, place = cells // max(size, 1), cells % max(size, 1)
+        weight = (1.0 + np.log(counts)) * idf[place]
+        weight /= np.sqrt(np.bincount(row, weight * weight, minlength=len(documents)))[row]
+        ends = pa.array(np.searchsorted(row, np.arange(len(documents) + 1)).astype(np.int32))
+        # The stored form of a sparse vector.
+        return pa.StructArray.from_arrays(
+            [pa.array(np.zeros(len(documents), np.int8)), pa.array(np.full(len(documents), size, np.int32)),
+             pa.ListArray.from_arrays(ends, pa.array(place.astype(np.int32))),
+             pa.ListArray.from_arrays(ends, pa.array(weight))], ["type", "size", "indices", "values"])
+
+    return F.arrow_udf(to_vectors, VectorUDT())
 
 
 class _FeaturesWriter(DefaultParamsWriter):
@@ -208,6 +217,23 @@ class TriageFeaturesModel(Model, _FeatureParams, MLReadable, MLWritable):
             cols.append("complaint_missing")
         return cols
 
+    def input_groups(self, dataset: DataFrame) -> dict[str, list[int]]:
+        """Places in the feature vector that each group of inputs reaches.
+
+        A product of two inputs belongs to the groups of both.
+        """
+        names = self.input_columns(dataset)
+        flags = [*self.getOrDefault("flagCols"), "total_comorbidities", "history_missing"]
+        members = {"vitals": set(VITAL_COLS), "scores": {"news2_score", "gcs_total", "pain_score"},
+                   "history": set(flags), "categories": {c + "_enc" for c in self.getOrDefault("categoryCols")}}
+        for name, a, b in INTERACTION_PAIRS:
+            for group in members.values():
+                if a in group or b in group:
+                    group.add(name)
+        groups = {g: [k for k, n in enumerate(names) if n in own] for g, own in members.items()}
+        terms_at = range(len(names), len(names) + len(json.loads(self.getOrDefault("vocabulary"))))
+        return {"complaint": [k for k, n in enumerate(names) if n == "complaint_missing"] + [*terms_at]} | groups
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         text = self.getOrDefault("textCol")
         df = fx.impute(dataset, self.median_values())

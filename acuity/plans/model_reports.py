@@ -20,7 +20,7 @@ from acuity.operators import checks as ck
 from acuity.operators import lookup as lk
 from acuity.operators.folds import stratified_folds as assign_folds
 from acuity.plans.common import model_inputs, train_with_text, test_with_text
-from acuity.session import cut_lineage, spread, work_path
+from acuity.session import cut_lineage, shared_dir, spread, work_path
 from acuity.sources.csv_io import write_predictions_csv
 from acuity.sources.run_log import append_run_record
 from acuity.sources.tables import TriageTables
@@ -208,10 +208,13 @@ def oof_error_analysis(spark: SparkSession, data_dir: str,
 
 def cross_validation_run(spark: SparkSession, data_dir: str,
                          run_log_path: str | None = None, learner: str = "logistic") -> DataFrame:
-    """Score the pipeline by stratified 5-fold CV and append one run-log record."""
+    """Score the pipeline by stratified 5-fold CV and append one run-log record.
+
+    Without ``run_log_path``, all runs share one log, ``run-log`` in the shared folder.
+    """
     acc = cut_lineage(fold_accuracy(spark, data_dir, learner))
     record = cv_record_now(acc)
-    append_run_record(record, run_log_path or f"{work_path(spark, 'run-log')}")
+    append_run_record(record, run_log_path or f"{shared_dir(spark)}/run-log")
     return record
 
 
@@ -219,38 +222,79 @@ def cv_record_now(acc: DataFrame) -> DataFrame:
     return ev.cv_record(acc, time.strftime("%Y-%m-%dT%H:%M:%S"))
 
 
+def _first_fold_features(train: DataFrame) -> tuple[DataFrame, TriageFeaturesModel]:
+    """Features of all folds, stored once, with all state fitted on folds 2-5."""
+    from acuity.models.learners import BalancedWeights
+    data = ev.folded(train)
+    fit_rows = data.where(F.col("fold") != 1)
+    weights, feats = BalancedWeights().fit(fit_rows), TriageFeatures().fit(fit_rows)
+    ready = feats.transform(weights.transform(data))
+    return cut_lineage(spread(ready.select("fold", "features", "label_index", "class_weight"))), feats
+
+
+def _first_fold_accuracy(ready: DataFrame) -> float:
+    """Accuracy on fold 1 of the default learner fitted on the other folds."""
+    from acuity.models.learners import default_learner
+    model = default_learner().fit(ready.where(F.col("fold") != 1))
+    held = model.transform(ready.where(F.col("fold") == 1))
+    return float(held.agg(F.avg((F.col("prediction") == F.col("label_index")).cast("double"))).first()[0])
+
+
 def vocabulary_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-fold accuracy of the general model for several vocabulary sizes.
 
-    Feature state is fitted once on folds 2-5 with the largest vocabulary;
-    each smaller vocabulary is its top terms by total count, which is what a
-    separate fit with that cap would learn. Only the learner is refitted per
-    size. Columns: max_terms, n_terms, accuracy, gain (change
-    from the next smaller size).
+    Features are built once, with the largest vocabulary. A smaller vocabulary is
+    its top terms by total count, which is what a separate fit with that cap would
+    learn, so its term weights are a slice of the stored ones, normalised again.
+    Columns: max_terms, n_terms, accuracy, gain (change from the next smaller size).
     """
-    from acuity.models.learners import BalancedWeights, default_learner
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import Normalizer, VectorAssembler, VectorSlicer
+    from pyspark.sql import Window
     train, _ = model_inputs(spark, data_dir)
-    data = ev.folded(train)
-    fit_rows, held = data.where(F.col("fold") != 1), data.where(F.col("fold") == 1)
-    weights = BalancedWeights().fit(fit_rows)
-    full = TriageFeatures(maxFeatures=max(VOCABULARY_SIZES)).fit(fit_rows)
+    ready, feats = _first_fold_features(train)
+    vocabulary = json.loads(feats.getOrDefault("vocabulary"))
+    first = len(feats.input_columns(train))
+
     def score(size: int) -> tuple[int, int, float]:
-        feats = full.with_max_features(size)
-        # The learner persists its own input, so no extra materialisation.
-        ready = (feats.transform(weights.transform(fit_rows))
-                 .select("features", "label_index", "class_weight"))
-        model = default_learner().fit(ready)
-        pred = model.transform(feats.transform(held))
-        acc = pred.agg(F.avg((F.col("prediction") == F.col("label_index")).cast("double"))).first()[0]
-        return size, len(json.loads(feats.getOrDefault("vocabulary"))), float(acc)
+        kept = sorted(first + v[1] for v in sorted(vocabulary, key=lambda v: (-v[3], v[0]))[:size])
+        cut = PipelineModel([
+            VectorSlicer(inputCol="all", outputCol="numbers", indices=list(range(first))),
+            VectorSlicer(inputCol="all", outputCol="terms", indices=kept),
+            Normalizer(inputCol="terms", outputCol="weights"),
+            VectorAssembler(inputCols=["numbers", "weights"], outputCol="features")])
+        rows = cut.transform(ready.withColumnRenamed("features", "all"))
+        return size, len(kept), _first_fold_accuracy(rows.select(*ready.columns))
 
     # The sizes are independent fits; their jobs share the cluster.
     with ThreadPoolExecutor(max_workers=len(VOCABULARY_SIZES)) as pool:
         rows = list(pool.map(score, VOCABULARY_SIZES))
     df = spark.createDataFrame(rows, "max_terms int, n_terms int, accuracy double")
-    from pyspark.sql import Window
-    return df.withColumn("gain", F.col("accuracy") - F.lag("accuracy").over(
-        Window.orderBy("max_terms")))
+    return df.withColumn("gain", F.col("accuracy") - F.lag("accuracy").over(Window.orderBy("max_terms")))
+
+
+def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy that the general model loses on fold 1 without each group of inputs.
+
+    Features are built once; a group is left out by slicing its places off the
+    stored vectors, so its values cannot reach that row's model. Columns:
+    left_out, accuracy, loss (against ``none``).
+    """
+    from pyspark.ml.feature import VectorSlicer
+    train, _ = model_inputs(spark, data_dir)
+    ready, feats = _first_fold_features(train)
+    groups = {"none": []} | feats.input_groups(train)
+    size = len(feats.input_columns(train)) + len(json.loads(feats.getOrDefault("vocabulary")))
+
+    def score(left_out: str) -> float:
+        kept = sorted(set(range(size)) - set(groups[left_out]))
+        cut = VectorSlicer(inputCol="all", outputCol="features", indices=kept)
+        return _first_fold_accuracy(cut.transform(ready.withColumnRenamed("features", "all")).select(*ready.columns))
+
+    with ThreadPoolExecutor(max_workers=len(groups)) as pool:
+        accuracy = dict(zip(groups, pool.map(score, groups)))
+    return spark.createDataFrame([(g, a, accuracy["none"] - a) for g, a in accuracy.items()],
+                                 "left_out string, accuracy double, loss double")
 
 
 def early_stopping_rounds(spark: SparkSession, data_dir: str, rounds: int = 100,

@@ -19,7 +19,7 @@ from acuity.models.cascade import TriageCascade, TriageCascadeModel
 from acuity.operators.complaints import current_complaints
 from acuity.operators.history import merged_flags
 from acuity.plans.common import model_inputs
-from acuity.session import cut_lineage, work_path
+from acuity.session import cut_lineage, path_exists, work_path
 from acuity.sources.tables import TriageTables
 from acuity.streaming.sources import read_batches, read_parquet_stream, run_to_end, write_batch
 
@@ -70,11 +70,17 @@ def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_cascade_scoring(spark: SparkSession, data_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """Fit the cascade on ``data_dir``'s training visits, stream its test
-    visits through it and return the scored rows."""
+    visits through it and return the scored rows.
+
+    The fitted cascade is saved beside the checkpoint. A later call with the same
+    ``output_dir`` goes on with it, so one stream never mixes two models.
+    """
     out = output_dir or work_path(spark, "stream-scoring")
     t = TriageTables(spark, data_dir)
-    train, _ = model_inputs(spark, data_dir)
-    model = TriageCascade().fit(train)
+    if not path_exists(spark, f"{out}/model/meta/_SUCCESS"):  # the last file that saving writes
+        train, _ = model_inputs(spark, data_dir)
+        TriageCascade().fit(train).save(f"{out}/model")
+    model = TriageCascadeModel.load(spark, f"{out}/model")
     complaints = cut_lineage(current_complaints(t.complaints))
     history = cut_lineage(merged_flags(t.history.select(ID_COL, *HISTORY_FLAGS), flags=HISTORY_FLAGS))
     visits = read_parquet_stream(spark, f"{data_dir.rstrip('/')}/visits_test.parquet")
