@@ -2,7 +2,10 @@
 
 import math
 import random
+import re
+import time
 from collections import Counter
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +71,17 @@ def test_dropout_draws_for_every_occurrence():
     ("<b class=x HIDDEN>no</b><b style=display:none>no</b><b style='color:red;visibility:hidden'>no</b>yes", "yes"),
     ("<a href=x/ title = 'a>b'>one</a><br/><img alt=\"it's\"/>it's <a href=\"x>two</a>", "one\nit's two"),
     ("<ol data-start=7 start='3'><li>c</ol>", "3. c"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>wide one<td>f</table>",
+     "a  b      c\n   d      e\nwide one  f"),
+    ("<table><tr><td rowspan=0>a<td>1<tr><td>2<tr><td>3</table>", "a  1\n   2\n   3"),
+    ("<table><tr><td colspan=9>all<tr><td>x<td>y</table>", "all\nx  y"),
+    ("<div style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no</div>", "yes"),
+    ("<div style='display:none'>no <b style='display:block;visibility:visible'>no</b></div>yes", "yes"),
+    ("<ol><li style='visibility:hidden'>no<li>b</ol>", "2. b"),
+    ("<ul><li><p>one</p><p>two</p><li><div>three</div></ul>", "- one\n\ntwo\n\n- three"),
+    ("<ul><li><li>b<li><ul><li>c</ul></ul>", "-\n- b\n-\n  - c"),
+    ("<ol><li>a<li value=5>b<li>c</ol><ol start=-1><li>d</ol>", "1. a\n5. b\n6. c\n\n-1. d"),
+    ("<script>a</scripts>b</script >c", "c"), ("a <b", "a <b"), ("a<!b", "a"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("1 < 2 <!-- no --> <a title='x>y'>z</a", "1 < 2 z</a"),
 ])
 def test_visible_text(html, text):
@@ -77,6 +91,46 @@ def test_visible_text(html, text):
         assert visible_text(html) == text
 
 
+# Markup made up for the test; each piece is repeated to a page of one megabyte.
+@pytest.mark.parametrize("pieces", [
+    ("x <y ",), ("x <!y ",), ("<script>", "</script "), ("<b>", "</i>"), ("<p>", "<b>", "<div>"),
+    ("<table><tr><td>x",), ("<ul><li>x",), ("<td rowspan=9999>", "<tr><td>x"), ("<table>", "<td>x<br>", "<td>y"),
+    ("<table>", "<tr><td colspan=999>x<td>y"), ("<a b='", '<a b="'), ("</p>",), ("&", "&amp"),
+])
+def test_time_grows_with_the_page(pieces):
+    def seconds(size):
+        html = "".join(p * (size // len(pieces) // len(p)) for p in pieces)
+        start = time.process_time()
+        visible_text(html)
+        return time.process_time() - start
+    # Eight times the text takes eight times as long, or 64 times if the work is quadratic.
+    assert seconds(1_000_000) < 24 * max(seconds(125_000), 0.05)
+
+
+def test_pages_keep_all_shown_words(spark, data_root):
+    """The words of every given page, in order, are those that a plain parser finds outside hidden elements."""
+    class Plain(HTMLParser):
+        def __init__(self):
+            super().__init__()
+            self.skip, self.words = 0, []
+
+        def handle_starttag(self, tag, attrs):
+            self.skip += tag in ("head", "script", "style", "noscript", "template")
+
+        def handle_endtag(self, tag):
+            self.skip -= tag in ("head", "script", "style", "noscript", "template")
+
+        def handle_data(self, data):
+            if not self.skip:
+                self.words += re.findall(r"\w+", data)
+
+    for row in spark.read.parquet(f"{data_root}/sf0.001/pages.parquet").select("html").collect():
+        plain = Plain()
+        plain.feed(row["html"] or "")
+        plain.close()
+        assert re.findall(r"\w+", visible_text(row["html"])) == plain.words
+
+
 def test_deep_and_long_pages(spark):
     deep = "<div>" * 5000 + "in" + "</div>" * 5000
     pages = spark.createDataFrame([(1, deep, "a"), (2, None, "b"), (3, "<p>" + "w " * 200_000, "c")],
