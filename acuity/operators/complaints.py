@@ -39,6 +39,15 @@ def latest_complaints(complaints: DataFrame, id_col: str = ID_COL, text_col: str
     return best.select(id_col, F.col("best.text").alias(text_col))
 
 
+def first_complaints(complaints: DataFrame, id_col: str = ID_COL, text_col: str = TEXT_COL,
+                     recorded_at: str = RECORDED_AT_COL) -> DataFrame:
+    """``(id_col, text_col)`` of each patient's earliest record, by the same rules as the current one."""
+    key = F.struct(F.coalesce(F.unix_micros(recorded_at), F.lit(2**63 - 1)).alias("micros"),
+                   F.col(text_col).isNull().alias("text_null"), F.col(text_col).alias("text"))
+    first = complaints.groupBy(id_col).agg(F.min(key)["text"].alias(text_col))
+    return first.where(F.col(text_col) != "")
+
+
 def current_complaints(complaints: DataFrame, id_col: str = ID_COL,
                        text_col: str = TEXT_COL,
                        recorded_at: str = RECORDED_AT_COL) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.config import ID_COL, LABEL_COL
@@ -54,16 +54,17 @@ def with_split(train: DataFrame, test: DataFrame) -> DataFrame:
             .unionByName(test.withColumn("split", F.lit("test")), allowMissingColumns=True))
 
 
-def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def model_inputs(spark: SparkSession, data_dir: str, *more: Column) -> tuple[DataFrame, DataFrame]:
     """Training and test visits with complaint text and merged history flags.
 
-    Of the visit columns, only those that the models read are kept.
+    Of the visit columns, only those that the models read are kept. Training
+    visits also get the columns ``more``, which no model reads.
     """
     from acuity.operators.history import attach_history
     from acuity.config import CATEGORY_COLS, HISTORY_FLAGS, NUMERIC_COLS, VITAL_COLS
     t = TriageTables(spark, data_dir)
     cols = [ID_COL, *VITAL_COLS, *NUMERIC_COLS, *CATEGORY_COLS]
     history = t.history.select(ID_COL, *HISTORY_FLAGS)
-    train = attach_history(attach_complaint(t.train.select(LABEL_COL, *cols), t.complaints), history, flags=HISTORY_FLAGS)
+    train = attach_history(attach_complaint(t.train.select(LABEL_COL, *cols, *more), t.complaints), history, flags=HISTORY_FLAGS)
     test = attach_history(attach_complaint(t.test.select(*cols), t.complaints), history, flags=HISTORY_FLAGS)
     return train, test
