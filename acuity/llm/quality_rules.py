@@ -195,10 +195,13 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns unchanged."""
-    model = learn_label_model(text_figures(docs.select("text")))
+    """The rows of ``docs`` that the rules keep, with their columns unchanged.
+
+    Rows are written once with their figures, which cost far more than to read them again.
+    """
     columns = docs.columns
     inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"),
                         F.col("text"))
-    judged = with_verdict(text_figures(inner), model)
+    figures = saved(text_figures(inner).drop("text"), "rows-with-figures")
+    judged = with_verdict(figures, learn_label_model(figures))
     return judged.where("kept").select("_row.*")
