@@ -1,75 +1,77 @@
 """The most similar known text for each new one, found exactly.
 
 The similarity of two texts is the Jaccard similarity of their terms (distinct
-tokens and pairs of adjacent tokens). Terms are put in one order for all texts,
-rarest first, and the search takes two steps:
-
-1. For each of its terms, a new text is compared with the shortest known text
-   that has this term. The best of these is a lower bound.
-2. A known text that reaches the bound must be of similar length and share a
-   term near the start of both lists. Only such pairs are joined and compared.
-
-If two texts share only the most common term of the new one, step 1 has already
-seen the best of its kind, so a term that most texts have is hardly ever joined.
+tokens and pairs of adjacent tokens). Both sides are dealt into blocks, and each
+block of new texts meets each block of known texts in one group. There the terms
+that two texts share are counted with lists of the known texts per term, so a
+pair of texts costs a few numbers and never a row, even if long notes are made of
+the same phrases. Blocks have a fixed size, so memory does not grow with the input.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acuity.functions.text import terms
-from acuity.session import cut_lineage
-
-_SLACK = 1e-9  # bounds are computed in floating point
-
-
-def _with_ordered_terms(texts: DataFrame, name: str, frequency: DataFrame) -> DataFrame:
-    """``name``, its distinct terms from rare to common, and their number."""
-    listed = texts.select(name, F.explode(F.array_distinct(terms(name))).alias("term"))
-    rank = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term")
-    ordered = listed.join(frequency, "term", "left").groupBy(name).agg(F.sort_array(F.collect_list(rank)).alias("r"))
-    return cut_lineage(ordered.select(name, F.col("r.term").alias("terms"), F.size("r").alias("size")))
-
-
-def _best(pairs: DataFrame, new: DataFrame, known: DataFrame) -> DataFrame:
-    """The most similar ``match`` of each ``text`` among ``pairs``; the smallest of equals."""
-    both = (pairs.distinct().join(new.select("text", "terms"), "text")
-            .join(known.select("match", F.col("terms").alias("match_terms")), "match"))
-    common = F.size(F.array_intersect("terms", "match_terms"))
-    similarity = common / (F.size("terms") + F.size("match_terms") - common)
-    return (both.groupBy("text").agg(F.min(F.struct((-similarity).alias("s"), "match")).alias("b"))
-            .select("text", F.col("b.match").alias("match"), (-F.col("b.s")).alias("similarity")))
+from acuity.session import cut_lineage, spread
+
+NEW_BLOCK = 4_000
+KNOWN_BLOCK = 10_000
+_RESULT = pa.schema([("text", pa.string()), ("match", pa.string()), ("similarity", pa.float64())])
+
+
+def _best_of_block(new: pa.Table, known: pa.Table) -> pa.Table:
+    """The most similar ``match`` in ``known`` for each text of ``new`` that shares a term with one."""
+    known = known.sort_by("match")  # by code point, so the first of equals is the smallest
+    new_terms, known_terms = (t["terms"].combine_chunks() for t in (new, known))
+    if not len(new_terms) or not len(known_terms):
+        return _RESULT.empty_table()
+    known_size = pc.list_value_length(known_terms).to_numpy()
+    coded = known_terms.flatten().dictionary_encode()
+    code = coded.indices.to_numpy()
+    having = pc.list_parent_indices(known_terms).to_numpy()[np.argsort(code, kind="stable")]
+    start = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=len(coded.dictionary)))])
+    asked = pc.index_in(new_terms.flatten(), value_set=coded.dictionary).fill_null(-1).to_numpy()
+    ends = np.cumsum(pc.list_value_length(new_terms).to_numpy())
+    row, match, similarity = [], [], []
+    for k, own in enumerate(np.split(asked, ends[:-1])):
+        lists = [having[start[c]:start[c + 1]] for c in own if c >= 0]
+        if lists:
+            common = np.bincount(np.concatenate(lists), minlength=len(known_size))
+            scores = common / (len(own) + known_size - common)
+            best = int(np.argmax(scores))
+            row.append(k), match.append(best), similarity.append(float(scores[best]))
+    return pa.Table.from_arrays([new["text"].take(pa.array(row, pa.int64())), known["match"].take(pa.array(match, pa.int64())),
+                                 pa.array(similarity, pa.float64())], schema=_RESULT)
+
+
+def _with_terms(texts: DataFrame, text_col: str, name: str) -> DataFrame:
+    """Each distinct text as ``name`` with its distinct terms, stored; texts without a term are left out."""
+    return cut_lineage(spread(texts.select(F.col(text_col).alias(name)).distinct())
+                       .select(name, F.array_distinct(terms(name)).alias("terms"))).where(F.size("terms") > 0)
 
 
 def best_matches(texts: DataFrame, candidates: DataFrame, text_col: str) -> DataFrame:
     """``(text_col, match_text, similarity)`` for each distinct text that shares a term with a candidate."""
-    known = candidates.select(F.col(text_col).alias("match")).distinct()
-    frequency = known.select(F.explode(F.array_distinct(terms("match"))).alias("term")) \
-        .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    new = _with_ordered_terms(texts.select(F.col(text_col).alias("text")).distinct(), "text", frequency)
-    known = _with_ordered_terms(known, "match", frequency)
-
-    places = known.select("match", F.col("size").alias("match_size"), F.posexplode("terms").alias("match_place", "term"))
-    shortest = places.groupBy("term").agg(F.min(F.struct("match_size", "match")).alias("m")).select("term", "m.match")
-    first = cut_lineage(_best(new.select("text", F.explode("terms").alias("term")).join(shortest, "term")
-                              .select("text", "match"), new, known))
-
-    def in_reach(place: str, size: str):
-        return F.col(place) <= F.col(size) - F.ceil(F.col("least") * F.col(size) - _SLACK)
-
-    asked = (new.join(first.select("text", F.col("similarity").alias("least")), "text")
-             .select("text", "size", "least", F.posexplode("terms").alias("place", "term"))
-             .where(in_reach("place", "size") & (F.col("place") < F.col("size") - 1)))
-    # What the two lists can still share, from this term on, against what the bound asks for.
-    shared = F.least(F.col("size") - F.col("place"), F.col("match_size") - F.col("match_place"))
-    needed = F.col("least") / (1 + F.col("least")) * (F.col("size") + F.col("match_size")) - _SLACK
-    close = (asked.join(places, "term")
-             .where(in_reach("match_place", "match_size") & (shared >= needed)
-                    & (F.col("match_size") >= F.col("least") * F.col("size") - _SLACK)
-                    & (F.col("match_size") * F.col("least") <= F.col("size") + _SLACK))
-             .select("text", "match"))
-    found = first.unionByName(_best(close, new, known))
-    top = found.groupBy("text").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "match")).alias("b"))
+    new, known = _with_terms(texts, text_col, "text"), _with_terms(candidates, text_col, "match")
+    known_blocks = known.count() // KNOWN_BLOCK + 1
+    # Enough groups for every core, also if the texts are few.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    new_blocks = max(new.count() // NEW_BLOCK + 1, 4 * cores // known_blocks)
+
+    def dealt(df: DataFrame, name: str, own: str, n: int, other: str, n_other: int) -> DataFrame:
+        """Each text once for every block of the other side."""
+        others = F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))
+        return df.select(name, "terms", F.pmod(F.xxhash64(name), F.lit(n)).alias(own), F.explode(others).alias(other))
+
+    pairs = (dealt(new, "text", "new_block", new_blocks, "known_block", known_blocks).groupBy("new_block", "known_block")
+             .cogroup(dealt(known, "match", "known_block", known_blocks, "new_block", new_blocks)
+                      .groupBy("new_block", "known_block"))
+             .applyInArrow(_best_of_block, "text string, match string, similarity double"))
+    top = pairs.groupBy("text").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "match")).alias("b"))
     return top.select(F.col("text").alias(text_col), F.col("b.match").alias("match_text"),
                       (-F.col("b.s")).alias("similarity"))
