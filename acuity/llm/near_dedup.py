@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
             .select(F.col("doc_id").alias("a"), F.explode("bands").alias("band")))
     lowest = keys.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("_top")) \
         .where("b != _top").drop("_top")
-    rough = components(keys.join(lowest, "band").select("a", "b"))
+    rough = components(saved(keys.join(lowest, "band").select("a", "b").where("a != b").distinct(), "shared-bands"))
 
     rough = rough.unionByName(rough.select(F.col("root").alias("node"), "root").distinct())
     sized = rough.join(firsts.groupBy("node").agg(F.max("n_shingles").alias("n")), "node")
@@ -199,8 +199,9 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
                       F.when(F.col("mine") == F.col("other"), 2)
                        .when(F.col("mine") < F.col("other"), 0).otherwise(1).alias("side")))
     texts = docs.join(placed, "doc_id").repartition("task").sortWithinPartitions("task")
-    links = texts.select("task", "side", "doc_id", "text") \
-        .mapInArrow(_link_groups(width), "a long, b long")
+    # Stored, so that the shuffled texts are removed before the next shuffles begin.
+    links = saved(texts.select("task", "side", "doc_id", "text")
+                  .mapInArrow(_link_groups(width), "a long, b long"), "links")
     roots = components(links).withColumnRenamed("root", "component_id")
 
     named = (firsts.join(roots, "node", "left")
